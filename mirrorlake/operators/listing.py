@@ -13,6 +13,8 @@ of joins and no prefix is ever gathered into one task.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -127,6 +129,14 @@ def walk_listings(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     and `error` name the failing request ('fetch_failed', 'malformed',
     'no_cursor' or 'cursor_loop').
     A request that no row records is an empty page that is not truncated.
+
+    Method (pointer doubling): the state holds, per request, the request 2**k
+    cursor steps ahead and, once known, its first position on the walk. Round
+    k joins the state with itself once: every request of known position p
+    passes position p + 2**k to the request 2**k ahead, and every pointer
+    doubles. A request keeps its smallest position, so after the rounds every
+    request of the walk has its first position. A cursor loop is the one walk
+    request whose cursor points to a request at an equal or earlier position.
     """
     recorded = requests.select(
         "prefix", "marker",
@@ -134,67 +144,57 @@ def walk_listings(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
         .when(F.col("malformed"), F.lit("malformed"))
         .when(F.col("is_truncated") & F.col("next_cursor").isNull(), F.lit("no_cursor"))
         .alias("step_error"),
-        F.when(F.col("answered") & ~F.col("malformed") & F.col("is_truncated"), F.col("next_cursor")).alias("to"),
+        F.when(F.col("answered") & ~F.col("malformed") & F.col("is_truncated"), F.col("next_cursor")).alias("next"),
         F.lit(True).alias("recorded"),
         F.col("requests_made").cast("int").alias("requests_made"),
     )
-    recorded = cut_lineage(recorded)
-    targets = recorded.where(F.col("to").isNotNull()).select("prefix", F.col("to").alias("marker")).distinct()
+    targets = recorded.where(F.col("next").isNotNull()).select("prefix", F.col("next").alias("marker")).distinct()
     unrecorded = _join(targets, recorded.select("prefix", "marker"), ["prefix", NullSafe("marker")], "left_anti").select(
         "prefix", "marker",
         F.lit(None).cast("string").alias("step_error"),
-        F.lit(None).cast("string").alias("to"),
+        F.lit(None).cast("string").alias("next"),
         F.lit(False).alias("recorded"),
         F.lit(1).alias("requests_made"),
     )
-    nodes = cut_lineage(recorded.unionByName(unrecorded))
-
-    jump = nodes.where(F.col("to").isNotNull()).select("prefix", "marker", "to")
-    path = nodes.where(F.col("marker").isNull()).select("prefix", "marker", F.lit(0).alias("idx"))
-
-    finished: list[DataFrame] = []
-    step = 1
-    while True:
-        ext = _join(path, jump, ["prefix", NullSafe("marker")]).select(
-            "prefix", F.col("to").alias("marker"), (F.col("idx") + F.lit(step)).alias("idx"))
-        merged = path.unionByName(ext)
-        flags = merged.groupBy("prefix").agg(
-            (F.count(F.lit(1)) > F.count_distinct(F.struct("marker"))).alias("cyclic"),
-            (F.max("idx") >= F.lit(step)).alias("growing"),
-        )
-        merged = cut_lineage(merged.join(flags, "prefix"))
-        finished.append(merged.where(F.col("cyclic") | ~F.col("growing")).select("prefix", "marker", "idx", "cyclic"))
-        path = merged.where(F.col("growing") & ~F.col("cyclic")).select("prefix", "marker", "idx")
-        if path.isEmpty():
-            break
-        live = path.select("prefix").distinct()
-        j1 = jump.join(live, "prefix", "left_semi").withColumnRenamed("to", "mid")
-        j2 = jump.select("prefix", F.col("marker").alias("mid"), "to")
-        jump = cut_lineage(j1.join(j2, ["prefix", "mid"]).select("prefix", "marker", "to"))
-        step *= 2
-
-    done = finished[0]
-    for f in finished[1:]:
-        done = done.unionByName(f)
-
-    # A cyclic walk stops at the first position whose request was already made.
-    first_seen = done.groupBy("prefix", "marker").agg(F.min("idx").alias("first_idx"))
-    repeat_at = (
-        _join(done, first_seen, ["prefix", NullSafe("marker")])
-        .where(F.col("idx") > F.col("first_idx"))
-        .groupBy("prefix").agg(F.min("idx").alias("stop"))
-    )
-    kept = (
-        done.join(repeat_at, "prefix", "left")
-        .where(F.col("stop").isNull() | (F.col("idx") < F.col("stop")))
-        .select("prefix", "marker", F.col("idx").alias("page_no"), "cyclic")
-    )
-    steps = _join(kept, nodes.select("prefix", "marker", "step_error", "recorded", "requests_made"),
-                  ["prefix", NullSafe("marker")])
-    steps = cut_lineage(steps)
+    nodes = cut_lineage(recorded.unionByName(unrecorded), "walk-nodes")
+
+    # A walk makes each request at most once before it ends or loops, so with
+    # n requests per prefix, positions up to n are enough: ceil(log2(n + 1))
+    # rounds cover them.
+    widest = nodes.groupBy("prefix").count().agg(F.max("count")).first()[0] or 0
+    rounds = max(1, math.ceil(math.log2(widest + 1)))
+
+    state = nodes.select(
+        "prefix", "marker", F.col("next").alias("ahead"),
+        F.when(F.col("marker").isNull(), F.lit(0)).alias("pos"))
+    for k in range(rounds):
+        stride = 2**k
+        far = state.select("prefix", F.col("marker").alias("ahead"), F.col("ahead").alias("further"))
+        j = state.join(far, ["prefix", "ahead"], "left")
+        moved = j.select("prefix", "marker", F.col("further").alias("ahead"), "pos")
+        passed = j.where(F.col("pos").isNotNull() & F.col("ahead").isNotNull()).select(
+            "prefix", F.col("ahead").alias("marker"), F.lit(None).cast("string").alias("ahead"),
+            (F.col("pos") + F.lit(stride)).alias("pos"))
+        # The state table joins itself every round; writing each round keeps
+        # the plan flat instead of doubling in size.
+        state = cut_lineage(
+            moved.unionByName(passed).groupBy("prefix", "marker").agg(
+                F.max("ahead").alias("ahead"), F.min("pos").alias("pos")),
+            "walk-state")
+
+    on_walk = _join(state.where(F.col("pos").isNotNull()).select("prefix", "marker", "pos"),
+                    nodes, ["prefix", NullSafe("marker")])
+    seen = on_walk.select("prefix", F.col("marker").alias("next"), F.col("pos").alias("seen_pos"))
+    loops = on_walk.join(seen, ["prefix", "next"]).where(F.col("seen_pos") <= F.col("pos")).select(
+        "prefix", F.col("pos").alias("loop_pos"))
+    steps = on_walk.join(loops, "prefix", "left").where(
+        F.col("loop_pos").isNull() | (F.col("pos") <= F.col("loop_pos"))).select(
+        "prefix", "marker", F.col("pos").cast("int").alias("page_no"), "recorded", "requests_made", "step_error",
+        F.col("loop_pos").isNotNull().alias("loops"))
+    steps = cut_lineage(steps, "walk-steps")
     last = steps.groupBy("prefix").agg(
-        F.max(F.struct("page_no", "marker", "step_error", "cyclic")).alias("last"))
-    error = F.when(F.col("last.cyclic"), F.lit("cursor_loop")).otherwise(F.col("last.step_error"))
+        F.max(F.struct("page_no", "marker", "step_error", "loops")).alias("last"))
+    error = F.when(F.col("last.loops"), F.lit("cursor_loop")).otherwise(F.col("last.step_error"))
     outcomes = last.select(
         "prefix",
         error.isNull().alias("ok"),

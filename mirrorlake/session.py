@@ -54,12 +54,15 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise an intermediate result in the shared folder so that later
-    stages (and task retries after a lost executor) start from it instead of
-    recomputing the whole plan."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Materialise an intermediate result as a Parquet table in the shared
+    folder and read it back, so later stages (and task retries after a lost
+    executor) start from it instead of recomputing the whole plan. One write
+    job, unlike RDD checkpointing, which computes its input twice."""
+    spark = df.sparkSession
+    path = os.path.join(shared_dir(spark), "tables", f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def keep(df: DataFrame) -> DataFrame:
