@@ -65,22 +65,8 @@ def sync_manifests(spark: SparkSession, urls: DataFrame, mirror_files: DataFrame
     `prior` (url, prior) continues request numbering from earlier runs."""
     run_id = run_id or new_run_id()
     flagged, wanted = _targets(urls, mirror_files)
-    if responses is not None:
-        if prior is not None:
-            wanted = wanted.join(prior.select("url", "prior"), "url", "left").fillna(0, ["prior"])
-        out = fetch_urls(wanted, responses, max_attempts, with_body=True)
-        rows = wanted.select("path", "url").join(out, "url").select(
-            "path", "url", "ok", "attempts", "status", "error", "bytes",
-            F.when(F.col("ok"), F.coalesce("body", F.lit(b"").cast("binary"))).alias("body"))
-        written = write_bodies(rows, mirror_root)
-    elif fetcher is not None:
-        written = fetcher.run(wanted, mirror_root).withColumn("written", F.col("ok")).withColumn(
-            "write_error", F.lit(None).cast("string"))
-    else:
-        raise ValueError("an origin is needed: a responses table or a fetcher")
     paths_dir = os.path.join(state_dir, "paths", f"run_id={run_id}")
-    written.write.mode("overwrite").parquet(paths_dir)
-    paths = spark.read.parquet(paths_dir)
+    paths = fetch_and_write(spark, wanted, mirror_root, paths_dir, responses, fetcher, prior, max_attempts)
 
     outcome = paths.select(
         "path", F.col("ok").alias("p_ok"), F.col("attempts").alias("p_attempts"),
@@ -99,6 +85,30 @@ def sync_manifests(spark: SparkSession, urls: DataFrame, mirror_files: DataFrame
     return SyncRun(run_id, rows, paths, state_dir)
 
 
+def fetch_and_write(spark: SparkSession, wanted: DataFrame, mirror_root: str, status_dir: str,
+                    responses: DataFrame | None = None, fetcher: HttpFetcher | None = None,
+                    prior: DataFrame | None = None, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+    """Fetch every (path, url) row once, write the bodies into the mirror and
+    store one status row per path at `status_dir` (written once, then read
+    back, so no later action repeats a download): path, url, ok, attempts,
+    status, error, bytes, written, write_error."""
+    if responses is not None:
+        if prior is not None:
+            wanted = wanted.join(prior.select("url", "prior"), "url", "left").fillna(0, ["prior"])
+        out = fetch_urls(wanted, responses, max_attempts, with_body=True)
+        rows = wanted.select("path", "url").join(out, "url").select(
+            "path", "url", "ok", "attempts", "status", "error", "bytes",
+            F.when(F.col("ok"), F.coalesce("body", F.lit(b"").cast("binary"))).alias("body"))
+        written = write_bodies(rows, mirror_root)
+    elif fetcher is not None:
+        written = fetcher.run(wanted, mirror_root).withColumn("written", F.col("ok")).withColumn(
+            "write_error", F.lit(None).cast("string"))
+    else:
+        raise ValueError("an origin is needed: a responses table or a fetcher")
+    written.write.mode("overwrite").parquet(status_dir)
+    return spark.read.parquet(status_dir)
+
+
 def failed_downloads(run: SyncRun) -> DataFrame:
     """run_id, stage, manifest, url, attempts, error of the run's failed fetches."""
     return run.rows.where(F.col("action") == "failed").select(

@@ -403,6 +403,93 @@ def sync_until_complete(spark: SparkSession, d: str) -> DataFrame:
     return loop(spark, _urls(spark, d), load(spark, d, "mirror_files"), load(spark, d, "fetch_responses"), out)
 
 
+def _publish(spark: SparkSession, g: ManifestGeneration, out: str, run_id: str) -> DataFrame:
+    """Write the manifests of every publishing job, the failure log of the
+    listing stage, the per-job counts and the rejected jobs."""
+    from mirrorlake.sinks.manifests import write_manifests
+
+    state = os.path.join(out, "state")
+    written = write_manifests(g.manifests, os.path.join(out, "manifests"), run_id)
+    fails = g.failed_requests().select(F.lit(run_id).alias("run_id"), "stage", "manifest", "url", "attempts", "last_status")
+    fails.write.mode("append").partitionBy("run_id").parquet(os.path.join(state, "listing_failure_log"))
+    g.counts.withColumn("run_id", F.lit(run_id)).write.mode("append").partitionBy("run_id").parquet(
+        os.path.join(state, "run_counts"))
+    g.validated.where(~F.col("valid")).withColumn("run_id", F.lit(run_id)).write.mode("append").partitionBy(
+        "run_id").parquet(os.path.join(state, "rejected_jobs"))
+    return written
+
+
+def generate_manifest(spark: SparkSession, d: str, pattern: str = DEFAULT_PATTERN,
+                      glob: str = DEFAULT_GLOB) -> DataFrame:
+    """Run one listing job end to end and publish its manifest when every
+    listing it needs completed; returns the manifest's URLs."""
+    jobs = spark.createDataFrame([(pattern, glob)], "pattern string, symbol_glob string")
+    g = _generation(spark, d, jobs, check_collisions=False)
+    out = work_dir(spark, "generate_manifest")
+    _publish(spark, g, out, S.new_run_id())
+    from mirrorlake.sinks.manifests import read_published
+
+    return read_published(spark, os.path.join(out, "manifests"))
+
+
+def generate_manifests(spark: SparkSession, d: str) -> DataFrame:
+    """Run every job of the job table; publish a manifest per job that lists
+    completely (a null url marks an empty one) and record the rest."""
+    g = _generation(spark, d)
+    out = work_dir(spark, "generate_manifests")
+    _publish(spark, g, out, S.new_run_id())
+    from mirrorlake.sinks.manifests import read_published
+
+    published = spark.read.parquet(os.path.join(out, "manifests", "manifests")).select("manifest").distinct()
+    text = read_published(spark, os.path.join(out, "manifests"))
+    empty = published.join(text.select("manifest"), "manifest", "left_anti").select(
+        "manifest", F.lit(None).cast("string").alias("url"))
+    return text.unionByName(empty)
+
+
+def write_manifests(spark: SparkSession, d: str) -> DataFrame:
+    """Write one URL manifest per publishing job and report what each holds."""
+    g = _generation(spark, d)
+    return _publish(spark, g, work_dir(spark, "write_manifests"), S.new_run_id())
+
+
+def catalog_to_mirror(spark: SparkSession, d: str) -> DataFrame:
+    """From the job table to the mirror in one job: publish current manifests
+    from the listing, then download what the mirror lacks."""
+    from mirrorlake.sinks.manifests import read_published
+
+    g = _generation(spark, d)
+    out = work_dir(spark, "catalog_to_mirror")
+    _publish(spark, g, out, S.new_run_id())
+    urls = read_published(spark, os.path.join(out, "manifests"))
+    run = S.sync_manifests(spark, urls, load(spark, d, "mirror_files"), os.path.join(out, "mirror"),
+                           os.path.join(out, "state"), responses=load(spark, d, "fetch_responses"))
+    S.append_failure_log(S.failed_downloads(run), os.path.join(out, "state", "failure_log"))
+    return run.result()
+
+
+def write_bundles(spark: SparkSession, d: str, run_date: dt.date | None = None) -> DataFrame:
+    """Pack every manifest file on disk into the dated flat bundle of the run."""
+    from mirrorlake.sinks.bundles import manifest_members, write_bundle
+
+    rows = manifest_members(load(spark, d, "manifest_lines"))
+    return write_bundle(rows, work_dir(spark, "write_bundles"), run_date or today())
+
+
+def bundle_manifests(spark: SparkSession, d: str, run_date: dt.date | None = None) -> DataFrame:
+    """Generate and publish all manifests, then pack the published ones into
+    one dated bundle for the download side."""
+    from mirrorlake.sinks.bundles import write_bundle
+
+    g = _generation(spark, d)
+    out = work_dir(spark, "bundle_manifests")
+    _publish(spark, g, out, S.new_run_id())
+    rows = g.manifests.select(F.col("manifest").alias("member"), F.col("url").alias("line_no"),
+                              F.col("url").alias("line"))
+    packed = write_bundle(rows, os.path.join(out, "bundles"), run_date or today())
+    return packed.select("bundle", "member", F.col("lines").alias("urls"), "bytes")
+
+
 def pending_archives(spark: SparkSession, d: str) -> DataFrame:
     """Daily one-minute spot archives of the ZUSD-quoted symbols that are
     listed but not yet in the mirror."""
