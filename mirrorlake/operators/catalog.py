@@ -238,7 +238,10 @@ def manifest_line_quality(manifest_lines: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_urls(rows: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """manifest, distinct_urls estimated with HyperLogLog++; at this precision
-    small counts come out exact and large ones within a fraction of a percent."""
-    return rows.groupBy("manifest").agg(F.approx_count_distinct("url", rsd).cast("double").alias("distinct_urls"))
+def approx_distinct_urls(rows: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """manifest, distinct_urls estimated with mergeable HLL sketches
+    (DataSketches). Small counts are kept as exact coupon lists inside the
+    sketch, so they come out exact; large ones have a relative standard error
+    of about 1.04 / sqrt(2**lg_config_k), 0.4% at the default."""
+    sketches = rows.groupBy("manifest").agg(F.hll_sketch_agg("url", lg_config_k).alias("s"))
+    return sketches.select("manifest", F.hll_sketch_estimate("s").cast("double").alias("distinct_urls"))

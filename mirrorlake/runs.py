@@ -329,9 +329,10 @@ def _sync(spark: SparkSession, d: str, name: str, prior=None, mirror_files=None,
     return run, out
 
 
-def write_mirror(spark: SparkSession, d: str) -> DataFrame:
-    """Download each pending archive once into the mirror tree; one status row per path."""
-    out = work_dir(spark, "write_mirror")
+def write_mirror(spark: SparkSession, d: str, out: str | None = None) -> DataFrame:
+    """Download each pending archive once into the mirror tree under
+    `<out>/mirror`; one status row per path."""
+    out = out or work_dir(spark, "write_mirror")
     pending = M.pending_urls(_urls(spark, d), _held(spark, d))
     paths = pending.groupBy("path").agg(F.min("url").alias("url"))
     safe = paths.where(~F.col("path").isNull() & ~_unsafe())
