@@ -245,3 +245,33 @@ def approx_distinct_urls(rows: DataFrame, lg_config_k: int = 16) -> DataFrame:
     of about 1.04 / sqrt(2**lg_config_k), 0.4% at the default."""
     sketches = rows.groupBy("manifest").agg(F.hll_sketch_agg("url", lg_config_k).alias("s"))
     return sketches.select("manifest", F.hll_sketch_estimate("s").cast("double").alias("distinct_urls"))
+
+
+def dataset_coverage(catalog: DataFrame, held: DataFrame, host: str) -> DataFrame:
+    """dataset, archives, mirrored, missing, mirrored_bytes, missing_bytes:
+    how much of each dataset (template with SYMBOL) the mirror holds, the
+    transfer-planning view of coverage_by_prefix."""
+    have = held.select(F.col("path").alias("p"), F.lit(True).alias("hit"))
+    a = archives(catalog).select(dataset_of(F.col("key")).alias("dataset"), "key",
+                                 F.coalesce("size_bytes", F.lit(0)).alias("sz"))
+    j = a.join(have, F.concat(F.lit(host), F.col("key")) == F.col("p"), "left")
+    hit = F.col("hit").isNotNull()
+    return j.groupBy("dataset").agg(
+        F.count(F.lit(1)).alias("archives"),
+        F.count_if(hit).alias("mirrored"),
+        F.count_if(~hit).alias("missing"),
+        F.coalesce(F.sum(F.when(hit, F.col("sz"))), F.lit(0)).cast("bigint").alias("mirrored_bytes"),
+        F.coalesce(F.sum(F.when(~hit, F.col("sz"))), F.lit(0)).cast("bigint").alias("missing_bytes"),
+    )
+
+
+def stale_manifest_urls(urls: DataFrame, catalog: DataFrame, walked_ok: DataFrame, base_url: str) -> DataFrame:
+    """manifest, url, prefix: manifest URLs whose folder was listed completely
+    now but no longer holds the key (withdrawn archives). A download run
+    would spend all its attempts on them. URLs of folders whose listing did
+    not complete are not judged."""
+    keyed = urls.select("manifest", "url").distinct().where(F.col("url").startswith(base_url)).select(
+        "manifest", "url", F.substring("url", len(base_url) + 1, 2**31 - 1).alias("key"))
+    keyed = keyed.withColumn("prefix", F.regexp_extract("key", r"(?s)\A(.*/)", 1))
+    judged = keyed.join(walked_ok.select("prefix"), "prefix", "left_semi")
+    return judged.join(catalog.select("key"), "key", "left_anti").select("manifest", "url", "prefix")

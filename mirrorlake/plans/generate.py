@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from mirrorlake.operators import jobs as J
 from mirrorlake.plans.listing import ListingRun
-from mirrorlake.session import keep
+from mirrorlake.session import cut_lineage, keep
 
 
 @dataclass
@@ -36,23 +36,25 @@ class ManifestGeneration:
 
     @cached_property
     def symbols(self) -> DataFrame:
-        return keep(J.discover_symbols(self.valid, self.listing.health, self.listing.entries))
+        return cut_lineage(J.discover_symbols(self.valid, self.listing.health, self.listing.entries), "job-symbols")
 
     @cached_property
     def matched(self) -> DataFrame:
-        return J.filter_symbols(self.symbols, self.valid)
+        return cut_lineage(J.filter_symbols(self.symbols, self.valid), "job-matched")
 
     @cached_property
     def expanded(self) -> DataFrame:
-        return keep(J.expand_prefixes(self.matched))
+        return cut_lineage(J.expand_prefixes(self.matched), "job-prefixes")
 
     @cached_property
     def urls(self) -> DataFrame:
-        return keep(J.build_urls(self.expanded, self.valid, self.listing.health, self.listing.entries, self.base_url))
+        return cut_lineage(J.build_urls(self.expanded, self.valid, self.listing.health, self.listing.entries,
+                                        self.base_url), "job-urls")
 
     @cached_property
     def counts(self) -> DataFrame:
-        return keep(J.run_counts(self.valid, self.listing.health, self.symbols, self.matched, self.expanded, self.urls))
+        return cut_lineage(J.run_counts(self.valid, self.listing.health, self.symbols, self.matched, self.expanded,
+                                        self.urls), "job-counts")
 
     @cached_property
     def published(self) -> DataFrame:

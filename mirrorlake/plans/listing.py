@@ -2,8 +2,9 @@
 
 Parsing, request selection and the cursor walk are shared by every job and
 report that reads the remote catalog, so they are computed once per run and
-reused: the parsed pages are cached, and the walk's small results are
-checkpointed by the walk itself.
+reused. The parsed pages are cached; the requests, entries and per-prefix
+health are written to the shared folder, so every later plan starts from a
+flat scan instead of carrying the whole listing plan along.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from mirrorlake.operators import landing, listing
 from mirrorlake.operators.jobs import prefix_health
-from mirrorlake.session import keep
+from mirrorlake.session import cut_lineage, keep
 
 
 @dataclass
@@ -34,7 +35,7 @@ class ListingRun:
 
     @cached_property
     def requests(self) -> DataFrame:
-        return keep(listing.listing_requests(self.pages))
+        return cut_lineage(listing.listing_requests(self.pages), "listing-requests")
 
     @cached_property
     def _walk(self) -> tuple[DataFrame, DataFrame]:
@@ -50,13 +51,13 @@ class ListingRun:
 
     @cached_property
     def entries(self) -> DataFrame:
-        return keep(listing.list_prefixes(self.pages, self.steps, self.outcomes, self.suffix))
+        return cut_lineage(listing.list_prefixes(self.pages, self.steps, self.outcomes, self.suffix), "listing-entries")
 
     @cached_property
     def health(self) -> DataFrame:
-        return keep(prefix_health(self.buckets, self.outcomes))
+        return cut_lineage(prefix_health(self.buckets, self.outcomes), "listing-health")
 
     def release(self) -> None:
-        for name in ("buckets", "pages", "requests", "entries", "health"):
+        for name in ("buckets", "pages"):
             if name in self.__dict__:
                 self.__dict__[name].unpersist()

@@ -126,10 +126,12 @@ def manifest_status(run: SyncRun, files: DataFrame) -> DataFrame:
     """manifest, urls, pending, failed, complete for every manifest file.
     Completion is judged on this run only, so an earlier failure that now
     succeeds leaves the manifest complete."""
+    # run.rows holds one row per distinct (manifest, url), so plain counts
+    # are distinct counts here.
     per = run.rows.groupBy("manifest").agg(
-        F.count_distinct("url").alias("urls"),
-        F.count_distinct(F.when(F.col("action") != "skipped", F.col("url"))).alias("pending"),
-        F.count_distinct(F.when(F.col("action").isin("failed", "rejected"), F.col("url"))).alias("failed"))
+        F.count(F.lit(1)).alias("urls"),
+        F.count_if(F.col("action") != "skipped").alias("pending"),
+        F.count_if(F.col("action").isin("failed", "rejected")).alias("failed"))
     zero = F.lit(0).cast("bigint")
     return files.select("manifest").distinct().join(per, "manifest", "left").select(
         "manifest", F.coalesce("urls", zero).alias("urls"), F.coalesce("pending", zero).alias("pending"),

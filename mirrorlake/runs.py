@@ -239,6 +239,18 @@ def catalog_merge(spark: SparkSession, d: str) -> DataFrame:
     return upsert(merged, os.path.join(work_dir(spark, "catalog_merge"), "catalog"), ["key"])
 
 
+def dataset_coverage(spark: SparkSession, d: str) -> DataFrame:
+    """Archives, mirrored and missing counts and bytes per dataset template."""
+    return C.dataset_coverage(_catalog(spark, d), _held(spark, d), HOST_FOLDER)
+
+
+def stale_manifest_urls(spark: SparkSession, d: str) -> DataFrame:
+    """Manifest URLs whose completely listed folder no longer holds the key."""
+    run = _listing(spark, d)
+    cat = C.catalog_snapshot(LS.walked_objects(run.pages, run.steps, run.outcomes))
+    return C.stale_manifest_urls(_urls(spark, d), cat, run.outcomes.where("ok"), BASE_URL)
+
+
 # -- manifests on disk ------------------------------------------------------
 
 def read_manifests(spark: SparkSession, d: str) -> DataFrame:

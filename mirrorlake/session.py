@@ -70,6 +70,26 @@ def keep(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def _hadoop_fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Spark can reach."""
+    fs, p = _hadoop_fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names directly under a folder (empty when it does not exist)."""
+    fs, p = _hadoop_fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(p)]
+
+
 _SHIPPED_KEY = "spark.mirrorlake.shipped"
 
 
@@ -92,7 +112,9 @@ def ship_package(spark: SparkSession) -> None:
     for f in sorted(files):
         with open(f, "rb") as fh:
             digest.update(f.encode() + fh.read())
-    target_dir = os.path.join(shared_dir(spark), "pylib")
+    # The zip is code, not data: like --py-files it is built on the driver and
+    # Spark's file server hands it to every executor.
+    target_dir = os.path.join(tempfile.gettempdir(), "mirrorlake-pylib")
     os.makedirs(target_dir, exist_ok=True)
     target = os.path.join(target_dir, f"mirrorlake-{digest.hexdigest()[:12]}.zip")
     if not os.path.exists(target):

@@ -31,12 +31,28 @@ def _catalog_version(spark: SparkSession, catalog_dir: str, before: int) -> Data
     return spark.read.parquet(os.path.join(catalog_dir, f"version={versions[-1]}"))
 
 
+# Received pages are stored by a hash bucket of their prefix, so a batch
+# reads back only the buckets it touched, not everything received so far.
+PREFIX_BUCKETS = 256
+
+
+def _bucket(col: str = "prefix"):
+    return F.pmod(F.xxhash64(col), F.lit(PREFIX_BUCKETS)).cast("int")
+
+
 def apply_pages(batch: DataFrame, batch_id: int, state_dir: str) -> None:
     spark = batch.sparkSession
     pages_dir = os.path.join(state_dir, "pages")
-    batch.write.mode("overwrite").parquet(os.path.join(pages_dir, f"batch_id={batch_id}"))
-    received = spark.read.parquet(pages_dir).where(F.col("batch_id") <= batch_id).drop("batch_id")
-    touched = batch.select("prefix").distinct()
+    stored = os.path.join(pages_dir, f"batch_id={batch_id}")
+    batch.withColumn("bucket", _bucket()).write.mode("overwrite").partitionBy("bucket").parquet(stored)
+    mine = spark.read.parquet(stored)
+    buckets = [r[0] for r in mine.select("bucket").distinct().collect()]
+    if not buckets:
+        return
+    received = (spark.read.parquet(pages_dir)
+                .where(F.col("bucket").isin(buckets) & (F.col("batch_id") <= batch_id))
+                .drop("batch_id", "bucket"))
+    touched = mine.select("prefix").distinct()
     pages = LS.parse_listing_pages(received.join(touched, "prefix", "left_semi"))
     requests = LS.listing_requests(pages)
     steps, outcomes = LS.walk_listings(requests)
@@ -57,7 +73,14 @@ def stream_listing_catalog(pages: DataFrame, state_dir: str, checkpoint_dir: str
     return writer.start()
 
 
+CATALOG_SCHEMA = ("key string, prefix string, size_bytes bigint, last_modified timestamp_ntz, etag string, "
+                  "is_archive boolean")
+
+
 def current_catalog(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The catalog after the latest processed batch (empty before the first)."""
     catalog_dir = os.path.join(state_dir, "catalog")
     versions = _versions(spark, catalog_dir)
+    if not versions:
+        return spark.createDataFrame([], CATALOG_SCHEMA)
     return spark.read.parquet(os.path.join(catalog_dir, f"version={versions[-1]}")).select(*CATALOG_COLUMNS)

@@ -19,11 +19,12 @@ from pyspark.sql.streaming import StreamingQuery
 from mirrorlake.functions.text import mirror_path, path_escapes_root
 from mirrorlake.operators.mirror import scan_mirror
 from mirrorlake.plans.sync import SYNC_COLUMNS, append_failure_log, fetch_and_write
+from mirrorlake.session import child_names
 from mirrorlake.sources.manifests import manifest_rows
 
 
 def _read_or_none(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    if not os.path.isdir(path) or not any(n.startswith("batch_id=") for n in os.listdir(path)):
+    if not any(n.startswith("batch_id=") for n in child_names(spark, path)):
         return None
     df = spark.read.parquet(path)
     return df if before is None else df.where(F.col("batch_id") < before)

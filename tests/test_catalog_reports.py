@@ -204,3 +204,32 @@ def test_generate_and_write_manifests(spark, tables):
     one = brute.generation(tables, [job])[job]
     want_one = {(one["manifest"], u) for _, u in one["urls"]} if one["published"] else set()
     assert as_set(runs.generate_manifest(spark, tables)) == want_one
+
+
+def test_dataset_coverage(spark, tables):
+    have = brute.held(tables)
+    per = defaultdict(lambda: [0, 0, 0, 0, 0])
+    for key, (_, size, *_rest) in archives(tables).items():
+        v = per[dataset(key)]
+        v[0] += 1
+        if brute.HOST + key in have:
+            v[1] += 1
+            v[3] += size or 0
+        else:
+            v[2] += 1
+            v[4] += size or 0
+    assert as_set(runs.dataset_coverage(spark, tables)) == {(d, *v) for d, v in per.items()}
+
+
+def test_stale_manifest_urls(spark, tables):
+    cat = brute.catalog(tables)
+    complete = {p for p, w in brute.walks(tables).items() if w[0]}
+    want = set()
+    for m, u in {(m, u) for m, _, u in brute.read_manifests(tables)}:
+        if not u.startswith(brute.BASE):
+            continue
+        key = u[len(brute.BASE):]
+        prefix = key[: key.rfind("/") + 1]
+        if prefix in complete and key not in cat:
+            want.add((m, u, prefix))
+    assert as_set(runs.stale_manifest_urls(spark, tables)) == want
