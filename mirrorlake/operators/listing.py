@@ -227,3 +227,20 @@ def walked_objects(pages: DataFrame, steps: DataFrame, outcomes: DataFrame) -> D
     return joined.select(
         "prefix", "page_no", "fetched_at", F.explode(lx.page_objects(F.col("page"))).alias("o"),
     ).select("prefix", "page_no", "fetched_at", "o.*")
+
+
+def listing_page_sizes(pages: DataFrame, steps: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """prefix, complete, pages, keys, largest_page: how many requests each
+    walked prefix takes and how full its pages are (non-empty keys of any
+    suffix), to size page and concurrency settings for a bucket."""
+    answers = _answer_rows(pages).select(
+        "prefix", "marker",
+        F.size(F.filter(F.coalesce(F.col("page.Contents"), F.array()),
+                        lambda c: c["Key"].isNotNull() & (c["Key"] != ""))).alias("n_keys"))
+    per_step = _join(steps.select("prefix", "marker", "page_no"), answers, ["prefix", NullSafe("marker")], "left")
+    sized = per_step.groupBy("prefix").agg(
+        F.count(F.lit(1)).alias("pages"),
+        F.coalesce(F.sum("n_keys"), F.lit(0)).cast("bigint").alias("keys"),
+        F.coalesce(F.max("n_keys"), F.lit(0)).cast("int").alias("largest_page"))
+    return sized.join(outcomes.select("prefix", F.col("ok").alias("complete")), "prefix").select(
+        "prefix", "complete", F.col("pages").cast("bigint").alias("pages"), "keys", "largest_page")

@@ -1,5 +1,5 @@
--- Attempts needed by pending downloads and the 1 s, 2 s, 4 s back-off after
--- each failed request that the reference schedule would spend on them.
+-- Attempts needed by pending downloads and the doubling back-off (1 s, 2 s,
+-- 4 s after the first, second and third failed request) they would cost.
 WITH urls AS (
   SELECT regexp_replace(line, '^[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g') AS url
   FROM manifest_lines

@@ -160,6 +160,12 @@ def listing_errors(spark: SparkSession, d: str) -> DataFrame:
     return LS.listing_errors(_listing(spark, d).outcomes)
 
 
+def listing_page_sizes(spark: SparkSession, d: str) -> DataFrame:
+    """Requests per walked prefix and how full its listing pages are."""
+    run = _listing(spark, d)
+    return LS.listing_page_sizes(run.pages, run.steps, run.outcomes)
+
+
 def listing_failures(spark: SparkSession, d: str) -> DataFrame:
     """Browse-page and listing requests that failed three times; appended to
     the listing failure log of the run."""
@@ -343,23 +349,16 @@ def _sync(spark: SparkSession, d: str, name: str, prior=None, mirror_files=None,
 
 def write_mirror(spark: SparkSession, d: str, out: str | None = None) -> DataFrame:
     """Download each pending archive once into the mirror tree under
-    `<out>/mirror`; one status row per path."""
+    `<out>/mirror`; one status row per path. Paths that would leave the
+    mirror root are not fetched."""
     out = out or work_dir(spark, "write_mirror")
     pending = M.pending_urls(_urls(spark, d), _held(spark, d))
     paths = pending.groupBy("path").agg(F.min("url").alias("url"))
-    safe = paths.where(~F.col("path").isNull() & ~_unsafe())
-    fetched = fetch_table(safe.select("url"), load(spark, d, "fetch_responses"), with_body=True)
-    rows = safe.join(fetched, "url").select(
-        "path", "ok", "attempts", "bytes", "error",
-        F.when(F.col("ok"), F.coalesce("body", F.lit(b"").cast("binary"))).alias("body"))
-    from mirrorlake.sinks.mirror import write_bodies
-
-    status_dir = os.path.join(out, "status")
-    write_bodies(rows, os.path.join(out, "mirror")).write.parquet(status_dir)
-    done = spark.read.parquet(status_dir).select(
-        "path", (F.col("ok") & F.col("written")).alias("ok"), "attempts",
-        F.when(F.col("ok") & F.col("written"), F.col("bytes")).alias("bytes"),
-        F.coalesce("write_error", "error").alias("error"))
+    status = S.fetch_and_write(spark, paths.where(~_unsafe()), os.path.join(out, "mirror"),
+                               os.path.join(out, "status"), responses=load(spark, d, "fetch_responses"))
+    got = F.col("ok") & F.col("written")
+    done = status.select("path", got.alias("ok"), "attempts", F.when(got, F.col("bytes")).alias("bytes"),
+                         F.coalesce("write_error", "error").alias("error"))
     rejected = paths.where(_unsafe()).select(
         "path", F.lit(False).alias("ok"), F.lit(0).cast("int").alias("attempts"),
         F.lit(None).cast("bigint").alias("bytes"), F.lit("unsafe_path").alias("error"))
@@ -401,11 +400,12 @@ def mirror_merge(spark: SparkSession, d: str) -> DataFrame:
     from mirrorlake.sinks.tables import upsert
 
     run, out = _sync(spark, d, "mirror_merge")
+    table = os.path.join(out, "state", "mirror")
     existing = load(spark, d, "mirror_files").select("path", "size_bytes", F.lit("existing").alias("source"))
+    upsert(existing, table, ["path"])
     fetched = run.paths.where(F.col("ok") & F.col("written")).select(
         "path", F.col("bytes").alias("size_bytes"), F.lit("fetched").alias("source"))
-    merged = existing.join(fetched.select("path"), "path", "left_anti").unionByName(fetched)
-    return upsert(merged, os.path.join(out, "state", "mirror"), ["path"])
+    return upsert(fetched, table, ["path"])
 
 
 def sync_until_complete(spark: SparkSession, d: str) -> DataFrame:

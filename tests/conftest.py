@@ -33,3 +33,31 @@ def spark():
 @pytest.fixture(params=table_dirs(), ids=lambda p: os.path.basename(p))
 def tables(request):
     return request.param
+
+
+@pytest.fixture(scope="session", autouse=True)
+def shared_listing_runs():
+    """Reuse one listing pass and one job generation per table folder across
+    tests: their results are written once and never change, and recomputing
+    them for every test only repeats the same Spark jobs."""
+    from mirrorlake import runs
+
+    listing, generation = runs._listing, runs._generation
+    listings, generations = {}, {}
+
+    def cached_listing(spark, d):
+        if d not in listings:
+            listings[d] = listing(spark, d)
+        return listings[d]
+
+    def cached_generation(spark, d, jobs=None, check_collisions=True):
+        if jobs is not None:
+            return generation(spark, d, jobs, check_collisions)
+        key = (d, check_collisions)
+        if key not in generations:
+            generations[key] = generation(spark, d, None, check_collisions)
+        return generations[key]
+
+    runs._listing, runs._generation = cached_listing, cached_generation
+    yield
+    runs._listing, runs._generation = listing, generation

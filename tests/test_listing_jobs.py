@@ -97,3 +97,18 @@ def test_pending_archives(spark, tables):
     have = brute.held(tables)
     want = {(u, brute.path_of(u)) for _, u in g["urls"] if brute.path_of(u) not in have}
     assert as_set(runs.pending_archives(spark, tables)) == want
+
+
+def test_listing_page_sizes(spark, tables):
+    reqs, ws = brute.requests(tables), brute.walks(tables)
+    want = set()
+    for prefix, (ok, _, _, path, _) in ws.items():
+        sizes = []
+        for marker, _ in path:
+            info = reqs.get((prefix, marker))
+            if info is None or info["answer"] is None or info["parsed"][0]:
+                sizes.append(0)
+            else:
+                sizes.append(len([c for c in info["parsed"][5] if c["Key"]]))
+        want.add((prefix, ok, len(path), sum(sizes), max(sizes)))
+    assert as_set(runs.listing_page_sizes(spark, tables)) == want
