@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mirrorlake.functions.text import text_between
+from mirrorlake.operators.listing import answer_order
 
 # The script statement a browse page uses to name its bucket endpoint; only
 # this exact spelling counts (single quotes, one space around '=').
@@ -19,14 +20,16 @@ def resolve_buckets(landing_pages: DataFrame) -> DataFrame:
     """prefix, bucket_url, error, attempts_recorded, requests_made, page_url,
     last_status per distinct prefix.
 
-    The answer is the lowest attempt among 1-3 with status 200; without one the
-    error is 'fetch_failed'. bucket_url is the text of the first bucket
+    The answer is the lowest attempt among 1-3 with status 200 (the one
+    fetched last if that attempt was recorded twice); without one the error
+    is 'fetch_failed'. bucket_url is the text of the first bucket
     statement ('no_bucket' when there is none). The extraction runs before the
     shuffle, so only the short bucket text travels, not the page."""
     ok = (F.col("status") == 200) & F.col("attempt").between(1, _MAX_ATTEMPTS)
     slim = landing_pages.select(
-        "prefix", "attempt", "status", "page_url",
+        "prefix", "attempt", "status", "page_url", "fetched_at",
         F.when(ok, F.struct(
+            answer_order().alias("order"),
             F.col("attempt"),
             text_between("html", BUCKET_STATEMENT_START, BUCKET_STATEMENT_END).alias("bucket_url"),
         )).alias("answer"),

@@ -28,6 +28,14 @@ def _answered(attempt="attempt", status="status"):
     return (F.col(status) == 200) & F.col(attempt).between(1, _MAX_ATTEMPTS)
 
 
+def answer_order(attempt: str = "attempt", fetched_at: str = "fetched_at"):
+    """Ordering key of a request's successful rows, smallest first: the
+    lowest attempt, and among rows recorded for the same attempt the one
+    fetched last."""
+    return F.struct(F.col(attempt).alias("attempt"),
+                    (F.lit(0) - F.unix_micros(F.col(fetched_at).cast("timestamp"))).alias("recency"))
+
+
 def parse_listing_pages(listing_pages: DataFrame) -> DataFrame:
     """Row-wise parse of every recorded listing response (no shuffle)."""
     parsed = listing_pages.select(
@@ -48,6 +56,7 @@ def listing_requests(pages: DataFrame) -> DataFrame:
     small = pages.select(
         "prefix", "marker", "attempt", "ok", "request_url", "status",
         F.when(F.col("ok"), F.struct(
+            answer_order().alias("order"),
             F.col("attempt"),
             F.col("malformed"),
             F.when(~F.col("malformed"), lx.page_is_truncated(F.col("page"))).alias("is_truncated"),
@@ -93,9 +102,12 @@ def parse_listing_entries(pages: DataFrame, suffix: str = ".zip") -> DataFrame:
 
 
 def _answer_rows(pages: DataFrame) -> DataFrame:
-    """The answering row of each request (lowest successful attempt), well-formed only."""
-    first_ok = pages.where("ok").groupBy("prefix", "marker").agg(F.min("attempt").alias("attempt"))
-    return _join(pages.where("ok AND NOT malformed"), first_ok, ["prefix", NullSafe("marker"), "attempt"], "left_semi")
+    """The answering row of each request (see answer_order), well-formed only.
+    Exact repeats of that row may remain; consumers drop them by key."""
+    first_ok = pages.where("ok").groupBy("prefix", "marker").agg(F.min(answer_order()).alias("o")).select(
+        "prefix", "marker", F.col("o.attempt").alias("attempt"), F.col("o.recency").alias("recency"))
+    keyed = pages.where("ok AND NOT malformed").withColumn("recency", answer_order()["recency"])
+    return _join(keyed, first_ok, ["prefix", NullSafe("marker"), "attempt", "recency"], "left_semi").drop("recency")
 
 
 class NullSafe(str):
@@ -237,6 +249,7 @@ def listing_page_sizes(pages: DataFrame, steps: DataFrame, outcomes: DataFrame)
         "prefix", "marker",
         F.size(F.filter(F.coalesce(F.col("page.Contents"), F.array()),
                         lambda c: c["Key"].isNotNull() & (c["Key"] != ""))).alias("n_keys"))
+    answers = answers.groupBy("prefix", "marker").agg(F.max("n_keys").alias("n_keys"))
     per_step = _join(steps.select("prefix", "marker", "page_no"), answers, ["prefix", NullSafe("marker")], "left")
     sized = per_step.groupBy("prefix").agg(
         F.count(F.lit(1)).alias("pages"),

@@ -2,7 +2,7 @@
 WITH pages AS (
   SELECT DISTINCT * FROM landing_pages
 ), answers AS (
-  SELECT prefix, arg_min(html, attempt) FILTER (WHERE status = 200 AND attempt BETWEEN 1 AND 3) AS html,
+  SELECT prefix, arg_min(html, {'attempt': attempt, 'recency': -epoch_us(fetched_at)}) FILTER (WHERE status = 200 AND attempt BETWEEN 1 AND 3) AS html,
          count(*) FILTER (WHERE status = 200 AND attempt BETWEEN 1 AND 3) AS n_ok,
          count(DISTINCT attempt) AS attempts
   FROM pages

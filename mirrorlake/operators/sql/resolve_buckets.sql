@@ -1,9 +1,9 @@
 -- The bucket endpoint each prefix's browse page names: the lowest successful
--- attempt among 1-3, text between the first exact "var BUCKET_URL = '" and the next "';".
+-- attempt among 1-3 (fetched last on a tie), text between the first exact "var BUCKET_URL = '" and the next "';".
 WITH pages AS (
   SELECT DISTINCT * FROM landing_pages
 ), answers AS (
-  SELECT prefix, arg_min(html, attempt) FILTER (WHERE status = 200 AND attempt BETWEEN 1 AND 3) AS html,
+  SELECT prefix, arg_min(html, {'attempt': attempt, 'recency': -epoch_us(fetched_at)}) FILTER (WHERE status = 200 AND attempt BETWEEN 1 AND 3) AS html,
          count(*) FILTER (WHERE status = 200 AND attempt BETWEEN 1 AND 3) AS n_ok
   FROM pages
   GROUP BY prefix

@@ -36,6 +36,15 @@ def dedupe(rs: list[dict]) -> list[dict]:
     return out
 
 
+def answers_first(rs):
+    """Successful rows of one request, the answering one first: lowest
+    attempt, then the one fetched last."""
+    ok = [r for r in rs if r["status"] == 200 and 1 <= r["attempt"] <= 3]
+    ok.sort(key=lambda r: r["fetched_at"], reverse=True)
+    ok.sort(key=lambda r: r["attempt"])
+    return ok
+
+
 # -- browse pages -----------------------------------------------------------
 
 def resolve_buckets(d):
@@ -44,7 +53,7 @@ def resolve_buckets(d):
         by[r["prefix"]].append(r)
     out = {}
     for p, rs in by.items():
-        ok = sorted((r for r in rs if r["status"] == 200 and 1 <= r["attempt"] <= 3), key=lambda r: r["attempt"])
+        ok = answers_first(rs)
         attempts = len({r["attempt"] for r in rs})
         cost = ok[0]["attempt"] if ok else 3
         if not ok:
@@ -103,7 +112,7 @@ def requests(d):
         by[(r["prefix"], r["marker"])].append(r)
     out = {}
     for k, rs in by.items():
-        ok = sorted((r for r in rs if r["status"] == 200 and 1 <= r["attempt"] <= 3), key=lambda r: r["attempt"])
+        ok = answers_first(rs)
         hi = max(rs, key=lambda r: r["attempt"])
         info = {"answer": ok[0] if ok else None, "attempts": len({r["attempt"] for r in rs}),
                 "cost": ok[0]["attempt"] if ok else 3, "url": rs[0]["request_url"], "last_status": hi["status"]}
