@@ -315,3 +315,24 @@ def test_upsert_is_idempotent(spark, tmp_path):
     once = sorted(tuple(r) for r in upsert(b, table, ["key"]).collect())
     twice = sorted(tuple(r) for r in upsert(b, table, ["key"]).collect())
     assert once == twice == [("k1", 1), ("k2", 20), ("k3", 3)]
+
+
+def test_mirror_tree_scan_sees_empty_markers(spark, tmp_path):
+    from mirrorlake.operators.mirror import pending_urls, scan_mirror
+    from mirrorlake.sources.mirror_tree import mirror_files_for
+
+    root = tmp_path / "mirror"
+    (root / "h" / "a").mkdir(parents=True)
+    (root / "h" / "a" / "x.zip").write_bytes(b"PK")
+    (root / "h" / "a" / "y.zip.done").write_bytes(b"")
+    (root / "h" / "a" / "_z.zip").write_bytes(b"")
+    urls = spark.createDataFrame(
+        [("m.txt", "https://h/a/x.zip"), ("m.txt", "https://h/a/y.zip"), ("m.txt", "https://h/a/_z.zip"),
+         ("m.txt", "https://h/a/w.zip"), ("m.txt", "https://h/b/v.zip")], "manifest string, url string")
+    from mirrorlake.functions.text import mirror_path
+
+    files = mirror_files_for(urls.select(mirror_path("url").alias("path")), str(root))
+    got = {(r.path, r.size_bytes) for r in files.collect()}
+    assert got == {("h/a/x.zip", 2), ("h/a/y.zip.done", 0), ("h/a/_z.zip", 0)}
+    pending = {r.url for r in pending_urls(urls, scan_mirror(files)).collect()}
+    assert pending == {"https://h/a/w.zip", "https://h/b/v.zip"}
