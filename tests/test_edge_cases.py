@@ -336,3 +336,32 @@ def test_mirror_tree_scan_sees_empty_markers(spark, tmp_path):
     assert got == {("h/a/x.zip", 2), ("h/a/y.zip.done", 0), ("h/a/_z.zip", 0)}
     pending = {r.url for r in pending_urls(urls, scan_mirror(files)).collect()}
     assert pending == {"https://h/a/w.zip", "https://h/b/v.zip"}
+
+
+def test_sync_with_live_fetcher(spark, tmp_path):
+    from mirrorlake.plans.sync import sync_manifests
+
+    # A made-up origin: one archive succeeds on the second try, one is gone.
+    def transport(url, calls={}):
+        calls[url] = calls.get(url, 0) + 1
+        if url.endswith("ok.zip"):
+            return 200, b"PK-ok", None
+        if url.endswith("late.zip"):
+            return (500, None, "busy") if calls[url] == 1 else (200, b"PK-late", None)
+        return 404, None, "gone"
+
+    urls = spark.createDataFrame(
+        [("a.txt", "https://h/d/ok.zip"), ("b.txt", "https://h/d/ok.zip"), ("a.txt", "https://h/d/late.zip"),
+         ("a.txt", "https://h/d/gone.zip"), ("a.txt", "https://h/d/have.zip"), ("a.txt", "https://h/../x.zip")],
+        "manifest string, url string")
+    mirror = spark.createDataFrame([("h/d/have.zip.done", 0, T0)], "path string, size_bytes bigint, modified_at timestamp_ntz")
+    root = str(tmp_path / "mirror")
+    run = sync_manifests(spark, urls, mirror, root, str(tmp_path / "state"),
+                         fetcher=HttpFetcher(transport, max_concurrency=2, sleep=lambda s: None))
+    got = {(r.manifest, r.url): (r.action, r.attempts, r.bytes) for r in run.result().collect()}
+    assert got == {
+        ("a.txt", "https://h/d/ok.zip"): ("fetched", 1, 5), ("b.txt", "https://h/d/ok.zip"): ("fetched", 1, 5),
+        ("a.txt", "https://h/d/late.zip"): ("fetched", 2, 7), ("a.txt", "https://h/d/gone.zip"): ("failed", 3, None),
+        ("a.txt", "https://h/d/have.zip"): ("skipped", 0, None), ("a.txt", "https://h/../x.zip"): ("rejected", 0, None),
+    }
+    assert sorted(os.listdir(os.path.join(root, "h", "d"))) == ["late.zip", "ok.zip"]
