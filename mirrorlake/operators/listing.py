@@ -2,7 +2,8 @@
 
 A listing request is a (prefix, marker) pair; a null marker is the first
 page. Several rows can record one request (retries, repeats). Its answer is
-the lowest attempt among 1-3 with status 200.
+the lowest attempt among 1-3 with status 200, and the one fetched last when
+that attempt was recorded more than once.
 
 The walk that follows cursors from the first page is the serial part of a
 listing. Here it runs as a distributed list-ranking job: every request knows
