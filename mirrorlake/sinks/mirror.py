@@ -102,7 +102,10 @@ class HttpFetcher:
     At most `max_concurrency` tasks, each with one request in flight, run at
     once, whatever the cluster size, which caps the load on the origin. A
     failed attempt is followed by a wait of 2**(k-1) seconds, except after the
-    last one."""
+    last one. Rows are only paths the mirror lacked when the run started, so
+    a file already at its final path was written by an earlier attempt of
+    the same task (a retry after a lost executor); it is kept and reported
+    with 0 requests instead of being requested again."""
 
     SCHEMA = "path string, url string, ok boolean, attempts int, status int, error string, bytes bigint"
 
@@ -133,6 +136,11 @@ class HttpFetcher:
             for batch in batches:
                 cols = {n: [] for n in ("path", "url", "ok", "attempts", "status", "error", "bytes")}
                 for path, url in zip(batch.column("path").to_pylist(), batch.column("url").to_pylist()):
+                    present = fs.get_file_info(f"{base}/{path}")
+                    if present.type.name == "File":
+                        for n, v in zip(cols, (path, url, True, 0, None, None, present.size)):
+                            cols[n].append(v)
+                        continue
                     ok, attempts, status, error, body = fetch_one(get, url)
                     size = None
                     if ok:

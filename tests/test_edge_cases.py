@@ -251,6 +251,11 @@ def test_http_fetcher_retries_and_writes(spark, tmp_path):
     assert os.path.getsize(os.path.join(root, "h/a/late.zip")) == 0
     assert not os.path.exists(os.path.join(root, "h/a/gone.zip"))
     assert sorted(os.listdir(os.path.join(root, "h/a"))) == ["late.zip", "ok.zip"]
+    # A second run over the same rows finds every written file in place and
+    # requests nothing again, as a retried task would.
+    again = {r.path: (r.ok, r.attempts) for r in fetcher.run(rows, root).collect()}
+    assert again["h/a/ok.zip"] == (True, 0) and again["h/a/late.zip"] == (True, 0)
+    assert again["h/a/gone.zip"] == (False, 3)
     backoff = HttpFetcher(transport, sleep=waits.append)
     waits.clear()
     backoff.fetch_one(transport, "https://h/never")
