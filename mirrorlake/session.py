@@ -35,11 +35,15 @@ def build_session(master: str | None = None, app_name: str = "mirrorlake", **con
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; a fresh local one if unset."""
+    """The cluster's shared checkpoint folder. Only a local session may fall
+    back to a fresh temporary folder: on a cluster the executors could not
+    see it, so the folder has to be set."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if not current:
         configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured and not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on storage that every executor can reach")
         target = configured or tempfile.mkdtemp(prefix="mirrorlake-")
         sc.setCheckpointDir(target)
         current = sc.getCheckpointDir()
