@@ -275,3 +275,23 @@ def stale_manifest_urls(urls: DataFrame, catalog: DataFrame, walked_ok: DataFram
     keyed = keyed.withColumn("prefix", F.regexp_extract("key", r"(?s)\A(.*/)", 1))
     judged = keyed.join(walked_ok.select("prefix"), "prefix", "left_semi")
     return judged.join(catalog.select("key"), "key", "left_anti").select("manifest", "url", "prefix")
+
+
+def symbol_of(key) -> F.Column:
+    """The fifth '/'-separated segment of a key (the symbol's folder)."""
+    return F.element_at(F.split(key, "/"), 5)
+
+
+def symbol_lifecycle(catalog: DataFrame) -> DataFrame:
+    """dataset, symbol, first_day, last_day, archives, delisted: the daily
+    archive span of every symbol per dataset, and whether its series stops
+    before the dataset's latest day (a delisted or paused symbol)."""
+    daily = archives(catalog).select(
+        dataset_of(F.col("key")).alias("dataset"), symbol_of(F.col("key")).alias("symbol"),
+        archive_day(F.col("key")).alias("day")).where(F.col("day").isNotNull() & F.col("symbol").isNotNull())
+    per = daily.groupBy("dataset", "symbol").agg(
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count(F.lit(1)).alias("archives"))
+    latest = per.groupBy("dataset").agg(F.max("last_day").alias("dataset_last"))
+    return per.join(latest, "dataset").select(
+        "dataset", "symbol", "first_day", "last_day", "archives",
+        (F.col("last_day") < F.col("dataset_last")).alias("delisted"))

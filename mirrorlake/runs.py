@@ -250,6 +250,12 @@ def dataset_coverage(spark: SparkSession, d: str) -> DataFrame:
     return C.dataset_coverage(_catalog(spark, d), _held(spark, d), HOST_FOLDER)
 
 
+def symbol_lifecycle(spark: SparkSession, d: str) -> DataFrame:
+    """First and last archive day per symbol and dataset, and whether the
+    symbol stopped before its dataset's latest day."""
+    return C.symbol_lifecycle(_catalog(spark, d))
+
+
 def stale_manifest_urls(spark: SparkSession, d: str) -> DataFrame:
     """Manifest URLs whose completely listed folder no longer holds the key."""
     run = _listing(spark, d)

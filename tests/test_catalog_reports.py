@@ -233,3 +233,17 @@ def test_stale_manifest_urls(spark, tables):
         if prefix in complete and key not in cat:
             want.add((m, u, prefix))
     assert as_set(runs.stale_manifest_urls(spark, tables)) == want
+
+
+def test_symbol_lifecycle(spark, tables):
+    per = defaultdict(list)
+    for key in archives(tables):
+        d = brute.day_of(key)
+        segs = key.split("/")
+        if d is not None and len(segs) >= 5:
+            per[(dataset(key), segs[4])].append(d)
+    latest = defaultdict(lambda: dt.date.min)
+    for (ds, _), days in per.items():
+        latest[ds] = max(latest[ds], max(days))
+    want = {(ds, s, min(days), max(days), len(days), max(days) < latest[ds]) for (ds, s), days in per.items()}
+    assert as_set(runs.symbol_lifecycle(spark, tables)) == want
