@@ -295,3 +295,15 @@ def symbol_lifecycle(catalog: DataFrame) -> DataFrame:
     return per.join(latest, "dataset").select(
         "dataset", "symbol", "first_day", "last_day", "archives",
         (F.col("last_day") < F.col("dataset_last")).alias("delisted"))
+
+
+def republished_archives(catalog: DataFrame, min_lag_days: int = 7) -> DataFrame:
+    """key, prefix, day, last_modified, lag_days: daily archives published
+    again more than `min_lag_days` after their day, whose mirrored copies
+    may be out of date."""
+    daily = archives(catalog).select(
+        "key", "prefix", archive_day(F.col("key")).alias("day"), "last_modified").where(
+        F.col("day").isNotNull() & F.col("last_modified").isNotNull())
+    lag = F.datediff(F.to_date("last_modified"), F.col("day"))
+    return daily.select("key", "prefix", "day", "last_modified", lag.alias("lag_days")).where(
+        F.col("lag_days") > min_lag_days)

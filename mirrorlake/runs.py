@@ -256,6 +256,11 @@ def symbol_lifecycle(spark: SparkSession, d: str) -> DataFrame:
     return C.symbol_lifecycle(_catalog(spark, d))
 
 
+def republished_archives(spark: SparkSession, d: str) -> DataFrame:
+    """Daily archives published again more than a week after their day."""
+    return C.republished_archives(_catalog(spark, d), 7)
+
+
 def stale_manifest_urls(spark: SparkSession, d: str) -> DataFrame:
     """Manifest URLs whose completely listed folder no longer holds the key."""
     run = _listing(spark, d)

@@ -247,3 +247,12 @@ def test_symbol_lifecycle(spark, tables):
         latest[ds] = max(latest[ds], max(days))
     want = {(ds, s, min(days), max(days), len(days), max(days) < latest[ds]) for (ds, s), days in per.items()}
     assert as_set(runs.symbol_lifecycle(spark, tables)) == want
+
+
+def test_republished_archives(spark, tables):
+    want = set()
+    for key, (prefix, _, modified, _, _) in archives(tables).items():
+        d = brute.day_of(key)
+        if d is not None and modified is not None and (modified.date() - d).days > 7:
+            want.add((key, prefix, d, modified, (modified.date() - d).days))
+    assert as_set(runs.republished_archives(spark, tables)) == want
