@@ -256,3 +256,13 @@ def test_republished_archives(spark, tables):
         if d is not None and modified is not None and (modified.date() - d).days > 7:
             want.add((key, prefix, d, modified, (modified.date() - d).days))
     assert as_set(runs.republished_archives(spark, tables)) == want
+
+
+def test_bundle_manifests(spark, tables):
+    gen = brute.generation(tables)
+    published = {v["manifest"]: v for v in gen.values() if v["published"]}
+    got = {(r.member, r.urls, r.bytes) for r in runs.bundle_manifests(spark, tables, dt.date(2027, 1, 1)).collect()}
+    want = {(m, len(v["urls"]), sum(len(u.encode()) + 1 for _, u in v["urls"])) for m, v in published.items()}
+    assert got == want
+    bundles = {r.bundle for r in runs.bundle_manifests(spark, tables, dt.date(2027, 1, 1)).collect()}
+    assert bundles <= {"urls/20270101.zip"}
