@@ -58,15 +58,16 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
-def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+def cut_lineage(df: DataFrame, name: str = "stage", **options: str) -> DataFrame:
     """Materialise an intermediate result as a Parquet table in the shared
     folder and read it back, so later stages (and task retries after a lost
     executor) start from it instead of recomputing the whole plan. One write
-    job, unlike RDD checkpointing, which computes its input twice."""
+    job, unlike RDD checkpointing, which computes its input twice. Options go
+    to the Parquet writer."""
     spark = df.sparkSession
     path = os.path.join(shared_dir(spark), "tables", f"{name}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    df.write.options(**options).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def keep(df: DataFrame) -> DataFrame:
