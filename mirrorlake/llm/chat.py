@@ -44,7 +44,7 @@ def fold_events(events: DataFrame) -> DataFrame:
     text = F.aggregate("log", F.array().cast("array<string>"),
                        lambda done, e: F.when(e["adds"], F.concat(done, F.array(e["text"]))).otherwise(F.array(e["text"])),
                        lambda done: F.array_join(done, ""))
-    role = F.element_at(F.filter("log", lambda e: e["role"].isNotNull())["role"], -1)
+    role = F.try_element_at(F.filter("log", lambda e: e["role"].isNotNull())["role"], F.lit(-1))
     return events.groupBy("conv_id", "turn").agg(log.alias("log")).select("conv_id", "turn", role.alias("role"), text.alias("text"))
 
 
