@@ -2,9 +2,10 @@
 
 A document is the set of its word shingles, and the Jaccard distance between
 sets is a metric. Documents are measured against pivots, which divide them
-into regions; the triangle inequality tells which documents of a region can
-still be close to each other, and only those go on to the next, finer set of
-pivots, until every pair is linked, ruled out or already in one group.
+into regions. Regions that are not one group by then and share documents are
+joined and measured again, against one centre. By the triangle inequality two
+documents can only be close if their distances from the centre are, so a
+region falls into rings, and each ring is compared with itself and the next.
 
 Most pairs of documents share nothing and are all at distance 1, where no
 pivot tells them apart. So regions start from an exact condition: two sets
@@ -25,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mirrorlake.llm.bloom import bloom_filter, filter_size, possible
 from mirrorlake.llm.components import components
 from mirrorlake.llm.tasks import batch, map_batches
 from mirrorlake.llm.words import LOWER_CASE, WHITE_SPACE, mix, signed, slices, split_words, whole_windows, window_hashes
@@ -35,8 +37,8 @@ PERCENT = 80
 #: Shingles that go last in the order: at most so many, the most frequent.
 COMMON = 1 << 18
 _COUNTED_TOGETHER = 1 << 22
-#: Pivots of a region in one step are so many times those of the step before.
-GROWTH = 4
+#: Documents of a ring that are compared at a time with as many others.
+BLOCK = 256
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -162,9 +164,63 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _distances(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """(a, b, shared, total) for pairs of points; texts has one text by point."""
-    one = texts.select(F.col("point").alias("a"), F.col("text").alias("a_text"))
-    two = texts.select(F.col("point").alias("b"), F.col("text").alias("b_text"))
-    return cut_lineage(map_batches(pairs.join(one, "a").join(two, "b").select("a", "b", "a_text", "b_text"), _measure, "a long, b long, shared long, total long"), "distances")
+    one, two = (texts.withColumnsRenamed({"point": c, "text": f"{c}_text"}).join(pairs.select(c).distinct(), c, "left_semi") for c in ("a", "b"))
+    return cut_lineage(map_batches(pairs.join(one, "a").join(two, "b").select("a", "b", "a_text", "b_text"), _measure, "a long, b long, shared long, total long").distinct(), "distances")
+
+
+def _connected(table: pa.Table, percent: int) -> pa.Table:
+    """(a, b) for points that are linked within a block, directly or not: b is
+    the first of those that a is connected with."""
+    table = table.combine_chunks()
+    points = table["point"].to_numpy()
+    hashes, owner, n = shingle_sets(table["text"])
+    _, column = np.unique(hashes, return_inverse=True)
+    shared, width = np.zeros((len(n), len(n)), np.float32), 4096
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    edges = np.searchsorted(column, np.arange(0, (column[-1] if len(column) else 0) + width + 1, width))
+    for k, (i, j) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
+        part = np.zeros((len(n), width), np.float32)
+        part[owner[i:j], column[i:j] - k * width] = 1
+        shared += part @ part.T
+    linked = 100 * shared >= percent * (n[:, None] + n[None, :] - shared)
+    label = np.arange(len(n))
+    while True:
+        least = np.where(linked, label[None, :], len(n)).min(axis=1)
+        least = np.minimum(label, least)
+        if (least == label).all():
+            break
+        label = least
+    moved = label != np.arange(len(n))
+    return pa.table({"a": points[moved], "b": points[label[moved]]})
+
+
+def _open(members: DataFrame, links: DataFrame, region: str) -> DataFrame:
+    """members with the root of their group, in regions of several groups."""
+    groups = components(links)
+    rooted = members.join(groups.select(F.col("node").alias("point"), "root"), "point", "left").withColumn("root", F.coalesce("root", "point"))
+    several = rooted.groupBy(region).agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x != y").select(region)
+    return cut_lineage(rooted.join(several, region, "left_semi"), "open")
+
+
+def _join_rings(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """(a, b): links between members of a region (region, point, root, away),
+    block by block. Blocks of one group aren't compared with each other."""
+    size = members.groupBy("region", "root").agg(F.count("*").alias("n")).where(F.col("n") >= BLOCK // 2).select("region", "root", F.col("root").alias("known"))
+    ringed = members.join(size, ["region", "root"], "left").withColumn("ring", F.floor(F.col("away") / (1 - percent / 100 + 1e-9)))
+    cell = ["region", "known", "ring"]
+    counts = ringed.groupBy(cell).agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    same = F.lit(True)
+    for c in cell:
+        same = same & F.col(f"m.{c}").eqNullSafe(F.col(f"c.{c}"))
+    placed = ringed.alias("m").join(counts.alias("c"), same).select("m.point", "m.region", F.struct("m.known", "m.ring", F.pmod(F.xxhash64("m.point"), "c.blocks").alias("i")).alias("block"))
+    placed = cut_lineage(placed, "blocks")
+    blocks = placed.select("region", "block").distinct()
+    one, two = blocks.select("region", F.col("block").alias("x")), blocks.select("region", F.col("block").alias("y"))
+    pairs = one.join(two, "region").where("x <= y and abs(x.ring - y.ring) <= 1 and not coalesce(x.known = y.known, false)")
+    sides = pairs.select("region", "x", "y", F.explode(F.array_distinct(F.array("x", "y"))).alias("block"))
+    rows = placed.join(sides, ["region", "block"]).select("region", "x", "y", "point").join(texts, "point")
+    return rows.groupBy("region", "x", "y").applyInArrow(lambda t: _connected(t, percent), "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -185,29 +241,31 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     # One text stands for all documents with its set.
     stands = points.where("n_shingles > 0").groupBy("point").agg(F.min("key").alias("key")).join(regions.select("point").distinct(), "point", "left_semi")
-    texts = cut_lineage(docs.select("key", "text").join(stands, "key").dropDuplicates(["point"]).select("point", "text"), "texts", compression="zstd")
-
-    known = _distances(regions.where("rank > 0").select(F.col("point").alias("a"), F.col("pivot").alias("b")).distinct(), texts)
+    stands = cut_lineage(stands, "stands")
+    blocks = filter_size(stands.count())
+    wanted = possible(docs.select("key", "text"), "key", bloom_filter(stands, "key", blocks), blocks)
+    texts = cut_lineage(wanted.join(stands, "key").select("point", "text"), "texts", compression="zstd")
+
+    # First every point against the pivot of its regions.
+    pairs = regions.where("rank > 0").select(F.col("point").alias("a"), F.col("pivot").alias("b")).distinct()
+    known = _distances(cut_lineage(pairs, "pairs"), texts)
     close = F.col("shared") * 100 >= F.col("total") * percent
-    # A point's distance from the pivot of its region, for the triangle inequality.
-    away = known.select(F.col("a").alias("point"), F.col("b").alias("pivot"), (1 - F.col("shared") / F.col("total")).alias("away"))
-    regions = cut_lineage(regions.where("rank > 0").join(away, ["point", "pivot"]), "regions")
-    first, last = 1, 1 + GROWTH
-    while True:
-        groups = components(known.where(close).select("a", "b"))
-        members = regions.where(F.col("rank") >= first).join(groups.select(F.col("node").alias("point"), "root"), "point", "left").withColumn("root", F.coalesce("root", "point"))
-        open_regions = members.groupBy("h").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x != y").select("h")
-        members = members.join(open_regions, "h", "left_semi")
-        pivots = members.where(F.col("rank") < last).select("h", F.col("point").alias("b"), F.col("root").alias("b_root"), F.col("away").alias("b_away"), F.col("rank").alias("b_rank"))
-        limit = 1 - percent / 100 + 1e-9
-        pairs = (members.join(pivots, "h").where((F.col("rank") > F.col("b_rank")) & (F.col("root") != F.col("b_root")) & (F.abs(F.col("away") - F.col("b_away")) <= limit))
-                 .select(F.col("point").alias("a"), "b").distinct().join(known.select("a", "b"), ["a", "b"], "left_anti"))
-        pairs = cut_lineage(pairs, "pairs")
-        if not pairs.isEmpty():
-            known = known.unionByName(_distances(pairs, texts))
-        elif members.where(F.col("rank") >= last).isEmpty():
-            break
-        first, last = last, last + (last - first) * GROWTH
+    links = known.where(close).select("a", "b")
+
+    # Then what is still open, against the best linked point of joined regions.
+    members = _open(regions.where("rank > 0").select("h", "point"), links, "h")
+    joined = components(members.select(F.col("h").alias("a"), F.col("point").alias("b")))
+    members = members.select("point").distinct().join(joined.select(F.col("node").alias("point"), F.col("root").alias("region")), "point")
+    degree = links.select(F.explode(F.array("a", "b")).alias("point")).groupBy("point").agg(F.count("*").alias("n"))
+    centre = members.join(degree, "point", "left").groupBy("region").agg(F.max(F.struct(F.coalesce("n", F.lit(0)), "point"))["point"].alias("centre"))
+    members = cut_lineage(members.join(centre, "region"), "members")
+    far = _distances(members.select(F.col("point").alias("a"), F.col("centre").alias("b")), texts)
+    links = cut_lineage(links.unionByName(far.where(close).select("a", "b")), "links")
+
+    # Last, what can be close by its distance from there.
+    away = far.select(F.col("a").alias("point"), F.col("b").alias("centre"), (1 - F.col("shared") / F.col("total")).alias("away"))
+    members = _open(members.join(away, ["point", "centre"]).select("region", "point", "away"), links, "region")
+    groups = components(links.unionByName(_join_rings(members, texts, percent)))
 
     rooted = points.join(groups.withColumnRenamed("node", "point"), "point", "left").withColumn("root", F.when(F.col("n_shingles") > 0, F.coalesce("root", "point")))
     least = rooted.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))

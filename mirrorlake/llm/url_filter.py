@@ -12,13 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mirrorlake.llm.bloom import bloom_filter, filter_size, possible
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
-#: Blocks of the filter, at most: 16 MB when sent to an executor. A list that
-#: outgrows them lets more look-ups through to the join, and none is lost.
-MAX_BLOCKS = 1 << 20
-BITS = 4
-
 
 def url_host(url: Column | str) -> Column:
     """Between the first :// and the next /, ? or #, with A-Z in lower case; else empty."""
@@ -30,26 +27,6 @@ def url_path(url: Column | str) -> Column:
     return F.coalesce(F.regexp_extract(url, _URL, 2), F.lit(""))
 
 
-def _block(key: str, blocks: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(blocks))
-
-
-def _bits(key: str) -> Column:
-    """A word with up to BITS bits set, from a second hash."""
-    h = F.xxhash64(F.lit("bits"), key)
-    one = F.lit(1).cast("long")
-    out = None
-    for i in range(BITS):
-        bit = F.call_function("shiftleft", one, F.shiftrightunsigned(h, 6 * i).bitwiseAND(F.lit(63)).cast("int"))
-        out = bit if out is None else out.bitwiseOR(bit)
-    return out
-
-
-def bloom_filter(keys: DataFrame, blocks: int) -> DataFrame:
-    """(block, word) of a blocked Bloom filter over column `key`."""
-    return keys.groupBy(_block("key", blocks).alias("block")).agg(F.bit_or(_bits("key")).alias("word"))
-
-
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
     """pages with four more columns: host and path of `url`, rule and verdict.
 
@@ -66,7 +43,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     pages = pages.drop("host", "path", "rule", "verdict").withColumns({"host": url_host("url"), "path": url_path("url")})
     rules = rules.dropna(subset=["host", "path", "verdict"]).groupBy("host", "path").agg(F.max("verdict").alias("verdict")).withColumn("key", F.concat("host", F.lit("\n"), "path"))
     lengths = sorted(r.n for r in rules.select(F.length("path").alias("n")).distinct().collect())  # no more than the longest path has characters
-    blocks = max(1, min(MAX_BLOCKS, rules.count() // 4))
+    blocks = filter_size(rules.count())
 
     sites = pages.select("host", "path").where("host != ''").distinct()
     labels = F.split("host", r"\.")
@@ -75,9 +52,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     looked_up = (sites.select("host", "path", F.explode(parents).alias("site"), starts.alias("starts"))
                  .select("host", "path", "site", F.explode("starts").alias("start"))
                  .withColumn("key", F.concat("site", F.lit("\n"), "start")))
-    possible = (looked_up.withColumns({"block": _block("key", blocks), "bits": _bits("key")})
-                .join(F.broadcast(bloom_filter(rules, blocks)), "block").where(F.col("word").bitwiseAND(F.col("bits")) == F.col("bits")))
+    passed = possible(looked_up, "key", bloom_filter(rules, "key", blocks), blocks)
     best = F.max(F.struct(F.length("key").alias("n"), F.length("site").alias("h"), "verdict", F.concat("site", "start").alias("rule"))).alias("best")
-    held = possible.select("host", "path", "site", "start", "key").join(rules.select("key", "verdict"), "key").groupBy("host", "path").agg(best)
+    held = passed.join(rules.select("key", "verdict"), "key").groupBy("host", "path").agg(best)
     return (pages.join(held, ["host", "path"], "left").withColumns({"rule": F.col("best.rule"), "verdict": F.coalesce("best.verdict", F.lit(default))})
             .select(*pages.columns, "rule", "verdict"))
