@@ -41,7 +41,9 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = split_words(b.column("text"))
         at, owner, position = whole_windows(words, ANCHOR), words.owner(), _position(words)
         at = at[in_cover[position[at] % PERIOD] & (words.counts()[owner[at]] >= WINDOW)]
-        yield batch(h=_picked(window_hashes(words.hashes, ANCHOR), at), _id=b.column("_id").take(pa.array(owner[at])), at=position[at].astype(np.int32))
+        # 48 bits are enough here: what they let through is compared in full later.
+        h, owner = window_hashes(words.hashes, ANCHOR) >> np.uint64(16), pa.array(owner[at])
+        yield batch(h=_picked(h, at), _id=b.column("_id").take(owner), _text=b.column("_text").take(owner), at=position[at].astype(np.int32))
 
 
 def _picked(hashes: np.ndarray, at: np.ndarray) -> pa.Array:
@@ -51,17 +53,15 @@ def _picked(hashes: np.ndarray, at: np.ndarray) -> pa.Array:
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of rows sorted by h, those whose h occurs more than once."""
     for b, before, after in runs_of(batches, "h"):
-        yield b.select(["_id", "at"]).filter(pa.array(before | after))
+        yield b.select(["_id", "_text", "at"]).filter(pa.array(before | after))
 
 
 def _near_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Windows with a repeated anchor at one of their first `PERIOD` words."""
     for b in slices(batches):
         words = split_words(b.column("text"))
-        marks, found, n = np.zeros(len(words.hashes) + PERIOD + 1, np.int64), b.column("marks"), words.counts()
-        at, owner = found.flatten().to_numpy(), np.repeat(np.arange(len(n)), np.diff(found.offsets.to_numpy()))
-        ours = at < n[owner]  # marks of another text with the same id do no harm
-        marks[words.first[owner[ours]] + at[ours] + 1] = 1
+        marks, found = np.zeros(len(words.hashes) + PERIOD + 1, np.int64), b.column("marks")
+        marks[np.repeat(words.first[:-1], np.diff(found.offsets.to_numpy())) + found.flatten().to_numpy() + 1] = 1
         marks = np.cumsum(marks)
         starts = whole_windows(words, WINDOW)
         starts = starts[marks[starts + PERIOD] > marks[starts]]
@@ -96,19 +96,16 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for b in slices(batches):
         words, names = split_words(b.column("text")), b.schema.names
         texts, removed = b.column("text"), np.zeros(b.num_rows, np.int64)
-        lists, keys = b.column("removed"), b.column("_text").to_numpy()
+        lists = b.column("removed")
         changed = {}
         for d in np.flatnonzero(lists.is_valid().to_numpy(zero_copy_only=False)):
-            found = lists[int(d)].values
-            starts = found.field("at").to_numpy()[found.field("_text").to_numpy() == keys[d]]
-            if len(starts):
-                gone = cover(starts, WINDOW, int(words.first[d + 1] - words.first[d]))
-                removed[d] = gone.sum()
-                changed[int(d)] = _without(texts[int(d)].as_py().encode(), words, int(d), gone)
+            gone = cover(lists[int(d)].values.to_numpy(), WINDOW, int(words.first[d + 1] - words.first[d]))
+            removed[d] = gone.sum()
+            changed[int(d)] = _without(texts[int(d)].as_py().encode(), words, int(d), gone)
         if changed:
             texts = pa.array([changed.get(i, t) for i, t in enumerate(texts.to_pylist())], pa.string())
-        own = [texts if c == "text" else b.column(c) for c in names[:-3]]
-        yield pa.RecordBatch.from_arrays([*own, pa.array(words.counts().astype(np.int64)), pa.array(removed)], [*names[:-3], "n_words", "n_removed"])
+        own = [texts if c == "text" else b.column(c) for c in names[:-1]]
+        yield pa.RecordBatch.from_arrays([*own, pa.array(words.counts().astype(np.int64)), pa.array(removed)], [*names[:-1], "n_words", "n_removed"])
 
 
 def _without(data: bytes, words: Words, d: int, gone: np.ndarray) -> str:
@@ -135,14 +132,16 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     Columns of docs named n_words or n_removed are replaced.
     """
     docs = docs.drop("n_words", "n_removed")
-    texts = docs.withColumns({"_id": F.expr("coalesce(cast(doc_id as long), -9223372036854775808)"), "_text": F.xxhash64("text")})
-    anchors = map_batches(texts.select("_id", "text"), _anchors, "h long, _id long, at int")
-    marks = map_batches(anchors.repartition("h").sortWithinPartitions("h"), _repeated, "_id long, at int")
-    marks = marks.groupBy("_id").agg(F.collect_list("at").alias("marks"))
+    key = ["_id", "_text"]
+    texts = docs.withColumns({"_id": F.expr("coalesce(cast(doc_id as long), -9223372036854775808)"), "_text": F.hash("text")})
+    places = "_id long, _text int, at int"
+    anchors = map_batches(texts.select(*key, "text"), _anchors, f"h long, {places}")
+    marks = map_batches(anchors.repartition("h").sortWithinPartitions("h"), _repeated, places)
+    marks = marks.groupBy(key).agg(F.collect_list("at").alias("marks"))
     # All columns go along, so that both joins read one shuffle of the texts.
-    windows = map_batches(texts.join(marks, "_id"), _near_anchors, "h long, _id long, _text long, at int")
-    later = map_batches(windows.repartition("h").sortWithinPartitions("h", "_id", "_text", "at"), _later, "_id long, _text long, at int")
-    later = later.groupBy("_id").agg(F.collect_list(F.struct("_text", "at")).alias("removed"))
-    joined = texts.join(later, "_id", "left").select(*docs.columns, "_id", "_text", "removed")
+    windows = map_batches(texts.join(marks, key), _near_anchors, f"h long, {places}")
+    later = map_batches(windows.repartition("h").sortWithinPartitions("h", *key, "at"), _later, places)
+    later = later.groupBy(key).agg(F.collect_list("at").alias("removed"))
+    joined = texts.join(later, key, "left").select(*docs.columns, "removed")
     out = StructType([*docs.schema.fields, StructField("n_words", LongType()), StructField("n_removed", LongType())])
     return map_batches(joined, _cut, out)
