@@ -2,10 +2,12 @@
 
 A document is the set of its word shingles, and the Jaccard distance between
 sets is a metric. Documents are measured against pivots, which divide them
-into regions. Regions that are not one group by then and share documents are
-joined and measured again, against one centre. By the triangle inequality two
-documents can only be close if their distances from the centre are, so a
-region falls into rings, and each ring is compared with itself and the next.
+into regions. In a small region that is not one group by then, the others are
+measured too. Large ones that share documents are joined and measured against
+one centre: by the triangle inequality two documents can only be close if
+their distances from it are, so the region falls into rings, and each ring is
+compared with itself and the next. Sets of too different sizes are never
+measured.
 
 Most pairs of documents share nothing and are all at distance 1, where no
 pivot tells them apart. So regions start from an exact condition: two sets
@@ -37,6 +39,8 @@ PERCENT = 80
 #: Shingles that go last in the order: at most so many, the most frequent.
 COMMON = 1 << 18
 _COUNTED_TOGETHER = 1 << 22
+#: Points of a small region, at most.
+SMALL = 32
 #: Documents of a ring that are compared at a time with as many others.
 BLOCK = 256
 
@@ -200,7 +204,7 @@ def _open(members: DataFrame, links: DataFrame, region: str) -> DataFrame:
     groups = components(links)
     rooted = members.join(groups.select(F.col("node").alias("point"), "root"), "point", "left").withColumn("root", F.coalesce("root", "point"))
     several = rooted.groupBy(region).agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x != y").select(region)
-    return cut_lineage(rooted.join(several, region, "left_semi"), "open")
+    return rooted.join(several, region, "left_semi")
 
 
 def _join_rings(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -239,22 +243,42 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     firsts = _first_shingles(docs.select("text"), percent).repartition("h").sortWithinPartitions("h", "point")
     regions = cut_lineage(map_batches(firsts, _regions, "h long, point long, pivot long, rank long"), "regions")
 
-    # One text stands for all documents with its set.
-    stands = points.where("n_shingles > 0").groupBy("point").agg(F.min("key").alias("key")).join(regions.select("point").distinct(), "point", "left_semi")
+    # Sets can only be close if their sizes are.
+    stands = points.where("n_shingles > 0").groupBy("point").agg(F.min("key").alias("key"), F.min("n_shingles").alias("n")).join(regions.select("point").distinct(), "point", "left_semi")
     stands = cut_lineage(stands, "stands")
+
+    def of_like_size(pairs: DataFrame) -> DataFrame:
+        one, two = (stands.select(F.col("point").alias(c), F.col("n").alias(f"{c}_n")) for c in ("a", "b"))
+        near = F.least("a_n", "b_n") * 100 >= F.greatest("a_n", "b_n") * percent
+        return cut_lineage(pairs.distinct().join(one, "a").join(two, "b").where(near).select("a", "b"), "pairs")
+
+    large = regions.where(F.col("rank") == SMALL).select("h")
+    small = regions.where("rank > 0").join(large, "h", "left_anti").select("h", "point", "rank")
+    first = of_like_size(regions.where("rank > 0").select(F.col("point").alias("a"), F.col("pivot").alias("b")))
+    later = small.join(small.select("h", F.col("point").alias("b"), F.col("rank").alias("b_rank")), "h").where("rank > b_rank")
+    later = of_like_size(later.select(F.col("point").alias("a"), "b"))
+    members = cut_lineage(regions.join(large, "h", "left_semi").select("point", "pivot").distinct(), "members")
+
+    # One text stands for all documents with its set.
+    needed = first.unionByName(later).select(F.explode(F.array("a", "b")).alias("point")).unionByName(members.select("point")).distinct()
+    stands = cut_lineage(stands.join(needed, "point", "left_semi"), "stands")
     blocks = filter_size(stands.count())
     wanted = possible(docs.select("key", "text"), "key", bloom_filter(stands, "key", blocks), blocks)
     texts = cut_lineage(wanted.join(stands, "key").select("point", "text"), "texts", compression="zstd")
 
     # First every point against the pivot of its regions.
-    pairs = regions.where("rank > 0").select(F.col("point").alias("a"), F.col("pivot").alias("b")).distinct()
-    known = _distances(cut_lineage(pairs, "pairs"), texts)
     close = F.col("shared") * 100 >= F.col("total") * percent
-    links = known.where(close).select("a", "b")
+    links = _distances(first, texts).where(close).select("a", "b")
+
+    # Then the others of small regions, unless they are in one group by now.
+    groups = components(links)
+    for c in ("a", "b"):
+        later = later.join(groups.select(F.col("node").alias(c), F.col("root").alias(f"{c}_root")), c, "left")
+    later = later.where("not coalesce(a_root = b_root, false)").select("a", "b").join(first, ["a", "b"], "left_anti")
+    links = links.unionByName(_distances(cut_lineage(later, "pairs"), texts).where(close).select("a", "b"))
 
-    # Then what is still open, against the best linked point of joined regions.
-    members = _open(regions.where("rank > 0").select("h", "point"), links, "h")
-    joined = components(members.select(F.col("h").alias("a"), F.col("point").alias("b")))
+    # Large regions are joined if they share a pivot or point, and measured from a centre.
+    joined = components(members.select(F.col("pivot").alias("a"), F.col("point").alias("b")))
     members = members.select("point").distinct().join(joined.select(F.col("node").alias("point"), F.col("root").alias("region")), "point")
     degree = links.select(F.explode(F.array("a", "b")).alias("point")).groupBy("point").agg(F.count("*").alias("n"))
     centre = members.join(degree, "point", "left").groupBy("region").agg(F.max(F.struct(F.coalesce("n", F.lit(0)), "point"))["point"].alias("centre"))
@@ -264,7 +288,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     # Last, what can be close by its distance from there.
     away = far.select(F.col("a").alias("point"), F.col("b").alias("centre"), (1 - F.col("shared") / F.col("total")).alias("away"))
-    members = _open(members.join(away, ["point", "centre"]).select("region", "point", "away"), links, "region")
+    members = cut_lineage(_open(members.join(away, ["point", "centre"]).select("region", "point", "away"), links, "region"), "open")
     groups = components(links.unionByName(_join_rings(members, texts, percent)))
 
     rooted = points.join(groups.withColumnRenamed("node", "point"), "point", "left").withColumn("root", F.when(F.col("n_shingles") > 0, F.coalesce("root", "point")))
