@@ -86,9 +86,13 @@ def page_entries(parsed: Column, prefix: Column | str, suffix: str = ".zip") ->
 
 def utc_wall_clock(text: Column | str) -> Column:
     """An ISO-8601 instant (e.g. '2025-11-27T00:00:00.000Z') as the UTC wall
-    clock time without zone; null when unreadable."""
-    instant = F.try_to_timestamp(col_of(text))
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), instant.cast("timestamp_ntz"))
+    clock time without zone, whatever the session's zone; a text without a
+    zone is in UTC. Null when unreadable."""
+    text = F.btrim(col_of(text))
+    dated = F.when(text.contains(":"), text).otherwise(F.concat(text, F.lit("T00:00:00")))
+    zoned = F.when(dated.rlike(r"(Z|[+-]\d\d(:?\d\d)?)$"), dated).otherwise(F.concat(dated, F.lit("Z")))
+    # Counted from the epoch, so that the session's time zone plays no part.
+    return F.timestamp_add("MICROSECOND", F.unix_micros(F.try_to_timestamp(zoned)), F.lit("1970-01-01").cast("timestamp_ntz"))
 
 
 def page_objects(parsed: Column) -> Column:

@@ -142,7 +142,7 @@ def orphan_mirror_files(mirror_files: DataFrame, catalog: DataFrame, host: str)
     """Mirror paths that are neither a listed key nor its done-marker."""
     listed = catalog.select(F.concat(F.lit(host), F.col("key")).alias("path"))
     p = F.col("path")
-    base = F.when(p.endswith(DONE_SUFFIX), F.expr(f"substring(path, 1, length(path) - {len(DONE_SUFFIX)})"))
+    base = F.when(p.endswith(DONE_SUFFIX), F.expr(f"substring(path, 1, length(path) - {len(DONE_SUFFIX)})")).otherwise(p)
     files = mirror_files.select("path", "size_bytes", base.alias("base"))
     not_file = files.join(listed, "path", "left_anti")
     not_marker = not_file.join(listed.withColumnRenamed("path", "base"), "base", "left_anti")

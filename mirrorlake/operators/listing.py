@@ -37,23 +37,8 @@ def answer_order(attempt: str = "attempt", fetched_at: str = "fetched_at"):
                     (F.lit(0) - F.unix_micros(F.col(fetched_at).cast("timestamp"))).alias("recency"))
 
 
-def spread_pages(listing_pages: DataFrame) -> DataFrame:
-    """Listing pages are few but large, and a scan of a small table yields a
-    few splits, which would leave most cores idle while the XML is parsed.
-    When the scan has fewer partitions than the cluster has cores, the pages
-    are hash-partitioned by request first; the grouping by request that
-    follows reuses that partitioning, so no exchange is added after it.
-    Large inputs arrive in enough splits and are parsed where they are read."""
-    spark = listing_pages.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if listing_pages.rdd.getNumPartitions() >= cores:
-        return listing_pages
-    return listing_pages.repartition(cores, "prefix", "marker")
-
-
 def parse_listing_pages(listing_pages: DataFrame) -> DataFrame:
     """Row-wise parse of every recorded listing response."""
-    listing_pages = spread_pages(listing_pages)
     parsed = listing_pages.select(
         "prefix", "marker", "attempt", "status", "fetched_at", "request_url", "xml",
         lx.parse_page("xml").alias("page"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from mirrorlake.operators import jobs as J
 from mirrorlake.plans.listing import ListingRun
-from mirrorlake.session import cut_lineage, keep
+from mirrorlake.session import cut_lineage
 
 
 @dataclass
@@ -28,7 +28,7 @@ class ManifestGeneration:
 
     @cached_property
     def validated(self) -> DataFrame:
-        return keep(J.validate_jobs(self.jobs, self.check_collisions))
+        return cut_lineage(J.validate_jobs(self.jobs, self.check_collisions), "jobs")
 
     @cached_property
     def valid(self) -> DataFrame:
@@ -66,7 +66,7 @@ class ManifestGeneration:
         """manifest, url for every publishing job; a job without urls gives one
         row with a null url so that its (empty) manifest is not lost."""
         pub_urls = self.urls.join(self.published, "manifest", "left_semi").select("manifest", "url")
-        empty = self.published.join(pub_urls.select("manifest"), "manifest", "left_anti").select(
+        empty = self.published.join(pub_urls.select("manifest").distinct(), "manifest", "left_anti").select(
             "manifest", F.lit(None).cast("string").alias("url"))
         return pub_urls.unionByName(empty)
 

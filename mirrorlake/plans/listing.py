@@ -2,9 +2,10 @@
 
 Parsing, request selection and the cursor walk are shared by every job and
 report that reads the remote catalog, so they are computed once per run and
-reused. The parsed pages are cached; the requests, entries and per-prefix
-health are written to the shared folder, so every later plan starts from a
-flat scan instead of carrying the whole listing plan along.
+reused. Parsed pages, requests, entries and per-prefix health are written to
+the shared folder, so every later plan starts from a flat scan instead of
+carrying the whole listing plan along, and every run sees the tables as they
+are when it starts.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from mirrorlake.operators import landing, listing
 from mirrorlake.operators.jobs import prefix_health
-from mirrorlake.session import cut_lineage, keep
+from mirrorlake.session import cut_lineage
 
 
 @dataclass
@@ -27,11 +28,11 @@ class ListingRun:
 
     @cached_property
     def buckets(self) -> DataFrame:
-        return keep(landing.resolve_buckets(self.landing_pages))
+        return cut_lineage(landing.resolve_buckets(self.landing_pages), "buckets")
 
     @cached_property
     def pages(self) -> DataFrame:
-        return keep(listing.parse_listing_pages(self.listing_pages))
+        return cut_lineage(listing.parse_listing_pages(self.listing_pages), "pages")
 
     @cached_property
     def requests(self) -> DataFrame:
@@ -56,8 +57,3 @@ class ListingRun:
     @cached_property
     def health(self) -> DataFrame:
         return cut_lineage(prefix_health(self.buckets, self.outcomes), "listing-health")
-
-    def release(self) -> None:
-        for name in ("buckets", "pages"):
-            if name in self.__dict__:
-                self.__dict__[name].unpersist()

@@ -13,6 +13,7 @@ recorded. Nothing is ever deleted.
 from __future__ import annotations
 
 import os
+import datetime as dt
 import uuid
 from dataclasses import dataclass
 
@@ -39,7 +40,8 @@ class SyncRun:
 
 
 def new_run_id() -> str:
-    return uuid.uuid4().hex[:16]
+    """Run ids sort by the time at which they were made."""
+    return f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:8]}"
 
 
 def _targets(urls: DataFrame, mirror_files: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -99,10 +101,6 @@ def fetch_and_write(spark: SparkSession, wanted: DataFrame, mirror_root: str, st
         rows = wanted.select("path", "url").join(out, "url").select(
             "path", "url", "ok", "attempts", "status", "error", "bytes",
             F.when(F.col("ok"), F.coalesce("body", F.lit(b"").cast("binary"))).alias("body"))
-        # Writing is many small file operations per row; spread the rows over
-        # all cores instead of the few partitions the small join output would
-        # be coalesced into.
-        rows = rows.repartition(spark.sparkContext.defaultParallelism, "path")
         written = write_bodies(rows, mirror_root)
     elif fetcher is not None:
         written = fetcher.run(wanted, mirror_root).withColumn("written", F.col("ok")).withColumn(

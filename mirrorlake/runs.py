@@ -174,7 +174,7 @@ def listing_failures(spark: SparkSession, d: str) -> DataFrame:
     out = work_dir(spark, "listing_failures")
     log_dir = os.path.join(out, "failure_log")
     fails.withColumn("run_id", F.lit(S.new_run_id())).write.mode("append").partitionBy("run_id").parquet(log_dir)
-    return spark.read.parquet(log_dir).select("stage", "url", "attempts", "last_status")
+    return spark.read.schema(fails.schema).parquet(log_dir)
 
 
 # -- catalog ----------------------------------------------------------------
@@ -333,17 +333,18 @@ def failure_history(spark: SparkSession, d: str) -> DataFrame:
     return FL.failure_history(load(spark, d, "failure_logs"), _held(spark, d))
 
 
-def write_failures(spark: SparkSession, d: str) -> DataFrame:
-    """Append the URLs that used up their download attempts to the run's failure log."""
-    run_id = S.new_run_id()
+def write_failures(spark: SparkSession, d: str, run_id: str | None = None, out: str | None = None) -> DataFrame:
+    """Append the URLs that used up their download attempts to the failure log
+    in folder `out`, and return those of this run."""
+    run_id = run_id or S.new_run_id()
     pending = M.pending_urls(_urls(spark, d), _held(spark, d))
     fetched = fetch_table(pending.select("url").distinct(), load(spark, d, "fetch_responses"))
     failed = pending.join(fetched.where(~F.col("ok")), "url").select(
         F.lit(run_id).alias("run_id"), F.lit("download").alias("stage"), "manifest", "url",
         F.col("attempts").cast("int").alias("attempts"), "error")
-    log_dir = os.path.join(work_dir(spark, "write_failures"), "failure_log")
+    log_dir = os.path.join(out or work_dir(spark, "write_failures"), "failure_log")
     S.append_failure_log(failed, log_dir)
-    return spark.read.parquet(log_dir).where(F.col("run_id") == run_id).select(
+    return spark.read.schema(failed.schema).parquet(log_dir).where(F.col("run_id") == run_id).select(
         "run_id", "stage", "manifest", "url", "attempts", "error")
 
 
@@ -456,25 +457,23 @@ def generate_manifest(spark: SparkSession, d: str, pattern: str = DEFAULT_PATTER
     return read_published(spark, os.path.join(out, "manifests"))
 
 
-def generate_manifests(spark: SparkSession, d: str) -> DataFrame:
+def generate_manifests(spark: SparkSession, d: str, out: str | None = None) -> DataFrame:
     """Run every job of the job table; publish a manifest per job that lists
     completely (a null url marks an empty one) and record the rest."""
     g = _generation(spark, d)
-    out = work_dir(spark, "generate_manifests")
-    _publish(spark, g, out, S.new_run_id())
+    out = out or work_dir(spark, "generate_manifests")
+    written = _publish(spark, g, out, S.new_run_id())
     from mirrorlake.sinks.manifests import read_published
 
-    published = spark.read.parquet(os.path.join(out, "manifests", "manifests")).select("manifest").distinct()
     text = read_published(spark, os.path.join(out, "manifests"))
-    empty = published.join(text.select("manifest"), "manifest", "left_anti").select(
-        "manifest", F.lit(None).cast("string").alias("url"))
+    empty = written.where("urls = 0").select("manifest", F.lit(None).cast("string").alias("url"))
     return text.unionByName(empty)
 
 
-def write_manifests(spark: SparkSession, d: str) -> DataFrame:
+def write_manifests(spark: SparkSession, d: str, out: str | None = None) -> DataFrame:
     """Write one URL manifest per publishing job and report what each holds."""
     g = _generation(spark, d)
-    return _publish(spark, g, work_dir(spark, "write_manifests"), S.new_run_id())
+    return _publish(spark, g, out or work_dir(spark, "write_manifests"), S.new_run_id())
 
 
 def catalog_to_mirror(spark: SparkSession, d: str) -> DataFrame:

@@ -12,7 +12,6 @@ import os
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
@@ -70,11 +69,6 @@ def cut_lineage(df: DataFrame, name: str = "stage", **options: str) -> DataFrame
     return spark.read.schema(df.schema).parquet(path)
 
 
-def keep(df: DataFrame) -> DataFrame:
-    """Cache a result that several branches of one job read."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

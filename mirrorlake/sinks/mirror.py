@@ -28,10 +28,18 @@ from mirrorlake.session import ship_package
 
 
 
+def arrow_uri(root: str) -> str:
+    """A Hadoop path as pyarrow names it: local without a scheme, s3a as s3."""
+    if "://" not in root:
+        return "file://" + root
+    scheme, rest = root.split("://", 1)
+    return f"{'s3' if scheme in ('s3a', 's3n') else scheme}://{rest}"
+
+
 def _filesystem(root: str):
     import pyarrow.fs as pafs
 
-    fs, base = pafs.FileSystem.from_uri(root if "://" in root else "file://" + root)
+    fs, base = pafs.FileSystem.from_uri(arrow_uri(root))
     return fs, base.rstrip("/")
 
 
