@@ -109,9 +109,10 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, width: int = WIDTH, blo
         found.append(map_batches(rows, scan, "doc_id long, text string, n_words long, hit_words array<struct<first:long,words:long>>, items array<string>"))
     if len(found) == 1:
         return found[0]
+    n_blocks = len(found)
     merged = reduce(DataFrame.unionByName, found).groupBy("doc_id", "text", "n_words").agg(
         F.flatten(F.collect_list("hit_words")).alias("hit_words"), F.flatten(F.collect_list("items")).alias("items"), F.count("*").alias("n"))
-    return map_batches(merged, lambda batches: _merge(batches, len(found)), "doc_id long, text string, n_words long, hit_words array<struct<first:long,words:long>>, items array<string>")
+    return map_batches(merged, lambda batches: _merge(batches, n_blocks), "doc_id long, text string, n_words long, hit_words array<struct<first:long,words:long>>, items array<string>")
 
 
 _RUNS = pa.list_(pa.struct([("first", pa.int64()), ("words", pa.int64())]))
