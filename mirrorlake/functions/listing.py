@@ -2,10 +2,11 @@
 
 Pages are parsed on the JVM with `from_xml`: white space inside values is
 kept, entities are decoded and a document that is not well-formed lands in
-`_corrupt_record`. `from_xml` does not report the root element, so a page is
-also required to open with a `ListBucketResult` root in the 2006-03-01 S3
-namespace or in no namespace; anything else (an `<Error>` document, a prefixed
-namespace) counts as malformed.
+`_corrupt_record`. `from_xml` reports neither the root element nor what follows
+it, so a page is also required to open with a `ListBucketResult` root in the
+2006-03-01 S3 namespace (as default namespace or by prefix) or in no namespace,
+and to end after it. Anything else, such as an `<Error>` document, counts as
+malformed.
 """
 
 from __future__ import annotations
@@ -30,13 +31,21 @@ _XML_OPTIONS = {
     "mode": "PERMISSIVE",
     "ignoreSurroundingSpaces": "false",
     "columnNameOfCorruptRecord": "_corrupt_record",
+    "ignoreNamespace": "true",
 }
 
 _NS = S3_NAMESPACE.replace(".", r"\.")
+_IS_NS = rf"""\s*=\s*(?:"{_NS}"|'{_NS}')"""
+_ATTRIBUTE = r"""\s+[^\s=/>]+\s*=\s*(?:"[^"]*"|'[^']*')"""
+# Comments, instructions and white space may stand before and after the root.
+_MISC = r"\s*(?:(?><!--.*?-->|<\?.*?\?>)\s*)*"
 _ROOT_RE = (
-    r"(?s)\A\x{feff}?\s*(?:<\?xml[^>]*\?>)?\s*(?:<!--.*?-->\s*)*"
-    rf"<ListBucketResult(?:\s+xmlns\s*=\s*(?:\"{_NS}\"|'{_NS}'))?\s*>"
+    rf"(?s)\A\x{{feff}}?{_MISC}<(?:"
+    rf"ListBucketResult(?:\s+xmlns(?:{_IS_NS}|\s*=\s*(?:\"\"|''))|(?!\s+xmlns\s*=){_ATTRIBUTE})*"
+    rf"|([^\s:=/<>]+):ListBucketResult(?=(?:{_ATTRIBUTE})*?\s+xmlns:\1{_IS_NS})(?:{_ATTRIBUTE})*"
+    r")\s*/?>"
 )
+_AFTER_ROOT_RE = r"(?s)</(?:[^\s:<>/]+:)?ListBucketResult\s*>(.*)\z"
 
 
 def parse_page(xml: Column | str) -> Column:
@@ -46,7 +55,8 @@ def parse_page(xml: Column | str) -> Column:
 
 def page_is_malformed(xml: Column | str, parsed: Column) -> Column:
     """Not well-formed, or a root other than an S3 ListBucketResult."""
-    return parsed["_corrupt_record"].isNotNull() | ~col_of(xml).rlike(_ROOT_RE)
+    rest = F.regexp_extract(col_of(xml), _AFTER_ROOT_RE, 1)
+    return parsed["_corrupt_record"].isNotNull() | ~col_of(xml).rlike(_ROOT_RE) | ~rest.rlike(rf"(?s)\A{_MISC}\z")
 
 
 def page_is_truncated(parsed: Column) -> Column:

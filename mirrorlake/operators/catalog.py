@@ -98,27 +98,28 @@ def archive_span_by_prefix(catalog: DataFrame) -> DataFrame:
 
 def missing_archive_days(catalog: DataFrame) -> DataFrame:
     """prefix, missing_day: days strictly inside a prefix's daily series that
-    have no archive. The calendar between first and last day is generated per
-    prefix (bounded by the span, not by the data) and anti-joined with the
-    archive days."""
+    have no archive. Each archive day is compared with the next one, and only
+    the days of a gap are generated."""
     daily = (archives(catalog).select("prefix", archive_day(F.col("key")).alias("day"))
              .where(F.col("day").isNotNull()).distinct())
-    spans = daily.groupBy("prefix").agg(F.min("day").alias("lo"), F.max("day").alias("hi")).where(
-        F.datediff("hi", "lo") > 1)
-    calendar = spans.select("prefix", F.explode(F.sequence(F.date_add("lo", 1), F.date_sub("hi", 1))).alias("day"))
-    return calendar.join(daily, ["prefix", "day"], "left_anti").select("prefix", F.col("day").alias("missing_day"))
+    following = F.lead("day").over(Window.partitionBy("prefix").orderBy("day"))
+    gaps = daily.withColumn("following", following).where(F.datediff("following", "day") > 1)
+    return gaps.select(
+        "prefix", F.explode(F.sequence(F.date_add("day", 1), F.date_sub("following", 1))).alias("missing_day"))
 
 
 def missing_checksums(catalog: DataFrame) -> DataFrame:
-    keys = catalog.select("key")
-    zips = keys.where(F.col("key").endswith(ARCHIVE_SUFFIX))
-    sums = keys.where(F.col("key").endswith(ARCHIVE_SUFFIX + CHECKSUM_SUFFIX))
-    no_sum = zips.join(
-        sums.select(F.expr(f"substring(key, 1, length(key) - {len(CHECKSUM_SUFFIX)})").alias("key")), "key", "left_anti")
-    no_zip = sums.join(
-        zips.select(F.concat("key", F.lit(CHECKSUM_SUFFIX)).alias("key")), "key", "left_anti")
-    return no_sum.select("key", F.lit("no_checksum").alias("issue")).unionByName(
-        no_zip.select("key", F.lit("no_archive").alias("issue")))
+    """key, issue: archives without a checksum object ('no_checksum') and
+    checksum objects without an archive ('no_archive'). Both kinds meet under
+    the archive's key, so the catalog is read once."""
+    key = F.col("key")
+    is_sum = key.endswith(ARCHIVE_SUFFIX + CHECKSUM_SUFFIX)
+    archive = F.when(is_sum, F.expr(f"substring(key, 1, length(key) - {len(CHECKSUM_SUFFIX)})")).otherwise(key)
+    pairs = catalog.where(is_sum | key.endswith(ARCHIVE_SUFFIX)).groupBy(archive.alias("archive")).agg(
+        F.bool_or(is_sum).alias("has_sum"), F.bool_or(~is_sum).alias("has_archive"))
+    return pairs.where(~F.col("has_sum") | ~F.col("has_archive")).select(
+        F.when(F.col("has_sum"), F.concat("archive", F.lit(CHECKSUM_SUFFIX))).otherwise(F.col("archive")).alias("key"),
+        F.when(F.col("has_sum"), F.lit("no_archive")).otherwise(F.lit("no_checksum")).alias("issue"))
 
 
 def _mirrored_archives(mirror_files: DataFrame, catalog: DataFrame, host: str) -> DataFrame:
@@ -199,16 +200,16 @@ def overlapping_jobs(manifests: DataFrame) -> DataFrame:
 def new_symbols(roots: DataFrame, symbols: DataFrame, urls: DataFrame, base_url: str) -> DataFrame:
     """root, symbol: listed symbols that no manifest URL mentions yet.
 
-    Each URL's key is cut at every '/' into (root candidate, next segment),
-    a bounded explode by path depth, and equi-joined with the roots; no
-    "starts with" join against every root is needed."""
-    keys = manifest_keys(urls, base_url).distinct()
-    cuts = keys.select("key", F.explode(F.array_union(F.array(F.lit(0)), F.filter(
-        F.transform(F.split("key", ""), lambda c, i: F.when(c == "/", i + 1)), lambda x: x.isNotNull()))).alias("cut"))
-    mentioned = cuts.select(
-        F.substring("key", F.lit(1), F.col("cut")).alias("root"),
-        F.substring("key", F.col("cut") + 1, 2**31 - 1).alias("rest"),
-    ).where(F.instr("rest", "/") > 0).select("root", F.substring_index("rest", "/", 1).alias("symbol")).distinct()
+    The folders that URLs name are made distinct first, then each is cut at
+    every '/' into (root candidate, next segment) and equi-joined with the
+    roots; no "starts with" join against every root is needed."""
+    folders = manifest_keys(urls, base_url).select(F.regexp_extract("key", r"(?s)\A(.*)/", 1).alias("folder"),
+                                                   F.instr("key", "/").alias("at")).where("at > 0").select("folder").distinct()
+    segments = folders.select(F.split("folder", "/").alias("s"))
+    mentioned = segments.select("s", F.explode(F.sequence(F.lit(0), F.size("s") - 1)).alias("n")).select(
+        F.when(F.col("n") == 0, F.lit("")).otherwise(
+            F.concat(F.array_join(F.slice("s", F.lit(1), F.col("n")), "/"), F.lit("/"))).alias("root"),
+        F.get("s", F.col("n")).alias("symbol")).distinct()
     listed = symbols.join(roots, ["pattern", "symbol_glob"]).select("root", "symbol").distinct()
     return listed.join(mentioned, ["root", "symbol"], "left_anti")
 
@@ -247,13 +248,28 @@ def approx_distinct_urls(rows: DataFrame, lg_config_k: int = 16) -> DataFrame:
     return sketches.select("manifest", F.hll_sketch_estimate("s").cast("double").alias("distinct_urls"))
 
 
-def dataset_coverage(catalog: DataFrame, held: DataFrame, host: str) -> DataFrame:
+def templates_of(catalog: DataFrame, patterns: DataFrame) -> DataFrame:
+    """prefix, dataset, symbol of every catalog prefix that a path template
+    (`pattern`, with SYMBOL as a whole segment) can name. Each segment in turn
+    is taken for the symbol, and what results is looked up among the
+    templates, so templates may differ in depth."""
+    prefixes = catalog.select("prefix").distinct().withColumn("s", F.split("prefix", "/"))
+    tried = prefixes.select("prefix", "s", F.explode(F.array_distinct("s")).alias("symbol")).where("symbol != ''")
+    named = tried.select("prefix", "symbol", F.array_join(
+        F.transform("s", lambda x: F.when(x == F.col("symbol"), F.lit("SYMBOL")).otherwise(x)), "/").alias("dataset"))
+    known = patterns.select(F.col("pattern").alias("dataset")).distinct()
+    return named.join(known, "dataset", "left_semi").groupBy("prefix").agg(
+        F.min(F.struct("dataset", "symbol")).alias("t")).select("prefix", "t.dataset", "t.symbol")
+
+
+def dataset_coverage(catalog: DataFrame, held: DataFrame, host: str, patterns: DataFrame) -> DataFrame:
     """dataset, archives, mirrored, missing, mirrored_bytes, missing_bytes:
     how much of each dataset (template with SYMBOL) the mirror holds, the
-    transfer-planning view of coverage_by_prefix."""
+    transfer-planning view of coverage_by_prefix. Archives under a prefix
+    that no template names count under that prefix."""
     have = held.select(F.col("path").alias("p"), F.lit(True).alias("hit"))
-    a = archives(catalog).select(dataset_of(F.col("key")).alias("dataset"), "key",
-                                 F.coalesce("size_bytes", F.lit(0)).alias("sz"))
+    a = archives(catalog).join(templates_of(catalog, patterns), "prefix", "left").select(
+        F.coalesce("dataset", "prefix").alias("dataset"), "key", F.coalesce("size_bytes", F.lit(0)).alias("sz"))
     j = a.join(have, F.concat(F.lit(host), F.col("key")) == F.col("p"), "left")
     hit = F.col("hit").isNotNull()
     return j.groupBy("dataset").agg(
@@ -277,18 +293,12 @@ def stale_manifest_urls(urls: DataFrame, catalog: DataFrame, walked_ok: DataFram
     return judged.join(catalog.select("key"), "key", "left_anti").select("manifest", "url", "prefix")
 
 
-def symbol_of(key) -> F.Column:
-    """The fifth '/'-separated segment of a key (the symbol's folder)."""
-    return F.element_at(F.split(key, "/"), 5)
-
-
-def symbol_lifecycle(catalog: DataFrame) -> DataFrame:
+def symbol_lifecycle(catalog: DataFrame, patterns: DataFrame) -> DataFrame:
     """dataset, symbol, first_day, last_day, archives, delisted: the daily
     archive span of every symbol per dataset, and whether its series stops
     before the dataset's latest day (a delisted or paused symbol)."""
-    daily = archives(catalog).select(
-        dataset_of(F.col("key")).alias("dataset"), symbol_of(F.col("key")).alias("symbol"),
-        archive_day(F.col("key")).alias("day")).where(F.col("day").isNotNull() & F.col("symbol").isNotNull())
+    daily = archives(catalog).join(templates_of(catalog, patterns), "prefix").select(
+        "dataset", "symbol", archive_day(F.col("key")).alias("day")).where(F.col("day").isNotNull())
     per = daily.groupBy("dataset", "symbol").agg(
         F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count(F.lit(1)).alias("archives"))
     latest = per.groupBy("dataset").agg(F.max("last_day").alias("dataset_last"))

@@ -82,7 +82,7 @@ def build_urls(expanded: DataFrame, valid_jobs: DataFrame, health: DataFrame, en
     expanded prefix, on the public host `base_url` (ending in '/')."""
     named = expanded.join(valid_jobs.select("pattern", "symbol_glob", "manifest"), ["pattern", "symbol_glob"])
     usable = named.join(health.where("usable").select("prefix"), "prefix", "left_semi")
-    files = entries.where(F.col("kind") == "file").select("prefix", "name").distinct()
+    files = entries.where(F.col("kind") == "file").select("prefix", "name")
     return usable.join(files, "prefix").select(
         "manifest", "prefix", F.concat(F.lit(base_url), F.col("prefix"), F.col("name")).alias("url")).distinct()
 

@@ -63,13 +63,13 @@ def bucket_mismatches(buckets: DataFrame) -> DataFrame:
     """Prefixes whose bucket differs from that of their root: the longest other
     resolved prefix that the prefix starts with.
 
-    Instead of a non-equi "starts with" join, every proper leading substring
-    of a prefix is generated (bounded by the prefix length) and equi-joined
-    with the resolved prefixes, which keeps the join a shuffle hash join."""
+    Instead of a non-equi "starts with" join, a prefix is cut at the lengths
+    that other prefixes have and equi-joined with them. Object keys hold at
+    most 1024 bytes, which bounds the lengths fetched here."""
     resolved = buckets.where(F.col("bucket_url").isNotNull()).select("prefix", "bucket_url")
+    lengths = [r[0] for r in resolved.select(F.length("prefix")).distinct().collect()]
     heads = resolved.select(
-        "prefix", "bucket_url",
-        F.explode(F.sequence(F.lit(1), F.greatest(F.length("prefix") - 1, F.lit(1)))).alias("n"),
+        "prefix", "bucket_url", F.explode(F.lit(lengths).cast("array<int>")).alias("n"),
     ).where(F.col("n") < F.length("prefix")).select(
         "prefix", "bucket_url", F.substring("prefix", F.lit(1), F.col("n")).alias("root"))
     roots = resolved.select(F.col("prefix").alias("root"), F.col("bucket_url").alias("root_bucket_url"))

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from mirrorlake.functions.text import mirror_path, path_escapes_root
 from mirrorlake.operators.fetch import MAX_ATTEMPTS, fetch_urls
 from mirrorlake.operators.mirror import scan_mirror
+from mirrorlake.session import cut_lineage
 from mirrorlake.sinks.mirror import HttpFetcher, write_bodies
 
 SYNC_COLUMNS = ["manifest", "url", "path", "action", "attempts", "bytes"]
@@ -48,10 +49,11 @@ def _targets(urls: DataFrame, mirror_files: DataFrame) -> tuple[DataFrame, DataF
     pairs = (urls.where(F.col("url").isNotNull()).select("manifest", "url").distinct()
              .withColumn("path", mirror_path("url")))
     held = scan_mirror(mirror_files).select("path", F.lit(True).alias("held"))
-    flagged = pairs.join(held, "path", "left").select(
+    # Written once: the requests and the outcome of every line start from it.
+    flagged = cut_lineage(pairs.join(held, "path", "left").select(
         "manifest", "url", "path",
         F.coalesce("held", F.lit(False)).alias("held"),
-        path_escapes_root("path").alias("unsafe"))
+        path_escapes_root("path").alias("unsafe")), "sync-targets")
     wanted = flagged.where(~F.col("held") & ~F.col("unsafe")).groupBy("path").agg(F.min("url").alias("url"))
     return flagged, wanted
 
@@ -84,7 +86,7 @@ def sync_manifests(spark: SparkSession, urls: DataFrame, mirror_files: DataFrame
         F.when(fetched, F.col("p_bytes")).cast("bigint").alias("bytes"),
         F.when(~fetched & ~F.col("held") & ~F.col("unsafe"), F.col("p_error")).alias("error"),
     )
-    return SyncRun(run_id, rows, paths, state_dir)
+    return SyncRun(run_id, cut_lineage(rows, "sync-rows"), paths, state_dir)
 
 
 def fetch_and_write(spark: SparkSession, wanted: DataFrame, mirror_root: str, status_dir: str,

@@ -23,12 +23,13 @@ from mirrorlake.operators import jobs as J
 from mirrorlake.operators import landing as L
 from mirrorlake.operators import listing as LS
 from mirrorlake.operators import mirror as M
+from mirrorlake.operators import transfers as T
 from mirrorlake.operators.fetch import fetch_urls as fetch_table
 from mirrorlake.operators.fetch import retry_profile as retry_table
 from mirrorlake.plans import sync as S
 from mirrorlake.plans.generate import ManifestGeneration
 from mirrorlake.plans.listing import ListingRun
-from mirrorlake.session import work_dir
+from mirrorlake.session import cut_lineage, work_dir
 from mirrorlake.sources.manifests import manifest_files, manifest_rows
 from mirrorlake.sources.tables import load
 
@@ -136,7 +137,7 @@ def landing_errors(spark: SparkSession, d: str) -> DataFrame:
 
 def bucket_mismatches(spark: SparkSession, d: str) -> DataFrame:
     """Prefixes whose bucket differs from their listing root's."""
-    return L.bucket_mismatches(L.resolve_buckets(load(spark, d, "landing_pages")))
+    return L.bucket_mismatches(_listing(spark, d).buckets)
 
 
 def parse_listing_entries(spark: SparkSession, d: str) -> DataFrame:
@@ -174,7 +175,7 @@ def listing_failures(spark: SparkSession, d: str) -> DataFrame:
     out = work_dir(spark, "listing_failures")
     log_dir = os.path.join(out, "failure_log")
     fails.withColumn("run_id", F.lit(S.new_run_id())).write.mode("append").partitionBy("run_id").parquet(log_dir)
-    return spark.read.schema(fails.schema).parquet(log_dir)
+    return spark.read.schema(fails.schema).parquet(log_dir).select(fails.columns)
 
 
 # -- catalog ----------------------------------------------------------------
@@ -247,13 +248,13 @@ def catalog_merge(spark: SparkSession, d: str) -> DataFrame:
 
 def dataset_coverage(spark: SparkSession, d: str) -> DataFrame:
     """Archives, mirrored and missing counts and bytes per dataset template."""
-    return C.dataset_coverage(_catalog(spark, d), _held(spark, d), HOST_FOLDER)
+    return C.dataset_coverage(_catalog(spark, d), _held(spark, d), HOST_FOLDER, load(spark, d, "catalog_jobs"))
 
 
 def symbol_lifecycle(spark: SparkSession, d: str) -> DataFrame:
     """First and last archive day per symbol and dataset, and whether the
     symbol stopped before its dataset's latest day."""
-    return C.symbol_lifecycle(_catalog(spark, d))
+    return C.symbol_lifecycle(_catalog(spark, d), load(spark, d, "catalog_jobs"))
 
 
 def republished_archives(spark: SparkSession, d: str) -> DataFrame:
@@ -268,6 +269,53 @@ def stale_manifest_urls(spark: SparkSession, d: str) -> DataFrame:
     return C.stale_manifest_urls(_urls(spark, d), cat, run.outcomes.where("ok"), BASE_URL)
 
 
+# -- planning transfers -----------------------------------------------------
+
+def refetch_plan(spark: SparkSession, d: str) -> DataFrame:
+    """Mirrored archives that are partial, outdated or republished, with the
+    bytes that downloading them again would move per manifest."""
+    return T.refetch_plan(_catalog(spark, d), load(spark, d, "mirror_files"), _urls(spark, d), BASE_URL, HOST_FOLDER)
+
+
+def monthly_first_manifest(spark: SparkSession, d: str, out: str | None = None) -> DataFrame:
+    """Monthly archives where they exist and daily ones for the other months,
+    also written as a manifest for the downloader."""
+    from mirrorlake.sinks.manifests import write_manifests
+
+    chosen = cut_lineage(T.monthly_first(_catalog(spark, d), BASE_URL), "monthly-first")
+    name = F.lit("monthly_first.txt").alias("manifest")
+    empty = spark.range(1).select(name, F.lit(None).cast("string").alias("url"))
+    write_manifests(chosen.select(name, "url").unionByName(empty), out or work_dir(spark, "monthly_first"), S.new_run_id())
+    return chosen
+
+
+def split_download(spark: SparkSession, d: str, machines: int = 16, out: str | None = None) -> DataFrame:
+    """Everything still to be downloaded, split into manifests of nearly equal
+    bytes, one per machine, even where one stays empty."""
+    from mirrorlake.sinks.manifests import write_manifests
+
+    sizes = _catalog(spark, d).select(F.concat(F.lit(BASE_URL), "key").alias("url"), "size_bytes")
+    sized = pending_urls(spark, d).select("url").distinct().join(sizes, "url", "left").select(
+        "url", F.greatest(F.coalesce("size_bytes", F.lit(0)), F.lit(0)).cast("bigint").alias("bytes"))
+    split = cut_lineage(T.split_evenly(cut_lineage(sized, "pending-sizes"), machines), "split-download")
+    rows = split.select("part", "url").unionByName(
+        spark.range(machines).select(F.col("id").cast("int").alias("part"), F.lit(None).cast("string").alias("url")))
+    named = rows.select(F.format_string("part-%03d.txt", "part").alias("manifest"), "url")
+    write_manifests(named, out or work_dir(spark, "split_download"), S.new_run_id())
+    return split
+
+
+def refresh_mirror(spark: SparkSession, d: str, out: str | None = None) -> DataFrame:
+    """Download missing, partial and outdated archives, check each against its
+    listed size and published checksum, and store only sound ones."""
+    from mirrorlake.plans.refresh import refresh_mirror as refresh
+
+    catalog = cut_lineage(_catalog(spark, d), "catalog")
+    stale = T.refetch_plan(catalog, load(spark, d, "mirror_files"), _urls(spark, d), BASE_URL, HOST_FOLDER)
+    return refresh(T.refresh_targets(pending_urls(spark, d), stale), load(spark, d, "fetch_responses"),
+                   load(spark, d, "fetch_checks"), catalog, BASE_URL, out or work_dir(spark, "refresh_mirror"))
+
+
 # -- manifests on disk ------------------------------------------------------
 
 def read_manifests(spark: SparkSession, d: str) -> DataFrame:
@@ -462,12 +510,8 @@ def generate_manifests(spark: SparkSession, d: str, out: str | None = None) -> D
     completely (a null url marks an empty one) and record the rest."""
     g = _generation(spark, d)
     out = out or work_dir(spark, "generate_manifests")
-    written = _publish(spark, g, out, S.new_run_id())
-    from mirrorlake.sinks.manifests import read_published
-
-    text = read_published(spark, os.path.join(out, "manifests"))
-    empty = written.where("urls = 0").select("manifest", F.lit(None).cast("string").alias("url"))
-    return text.unionByName(empty)
+    _publish(spark, g, out, S.new_run_id())
+    return g.manifests
 
 
 def write_manifests(spark: SparkSession, d: str, out: str | None = None) -> DataFrame:

@@ -36,7 +36,8 @@ def arrow_uri(root: str) -> str:
     return f"{'s3' if scheme in ('s3a', 's3n') else scheme}://{rest}"
 
 
-def _filesystem(root: str):
+def open_root(root: str):
+    """File system and base path of a folder on any storage pyarrow knows."""
     import pyarrow.fs as pafs
 
     fs, base = pafs.FileSystem.from_uri(arrow_uri(root))
@@ -63,7 +64,7 @@ def write_bodies(rows: DataFrame, root: str) -> DataFrame:
     kept_names = [f.name for f in kept]
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fs, base = _filesystem(root)
+        fs, base = open_root(root)
         for batch in batches:
             paths = batch.column("path").to_pylist()
             bodies = batch.column("body").to_pylist()
@@ -140,7 +141,7 @@ class HttpFetcher:
 
         def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             get = transport or urllib_transport()
-            fs, base = _filesystem(root)
+            fs, base = open_root(root)
             for batch in batches:
                 cols = {n: [] for n in ("path", "url", "ok", "attempts", "status", "error", "bytes")}
                 for path, url in zip(batch.column("path").to_pylist(), batch.column("url").to_pylist()):

@@ -29,7 +29,7 @@ _SCHEMA = pa.schema([("path", pa.string()), ("size_bytes", pa.int64()), ("modifi
 def list_folders(folders: DataFrame, root: str, partitions: int | None = None) -> DataFrame:
     """path, size_bytes, modified_at of every file directly inside each
     `folder` (relative to root) of the input rows."""
-    from mirrorlake.sinks.mirror import _filesystem
+    from mirrorlake.sinks.mirror import open_root
 
     ship_package(folders.sparkSession)
     n = partitions or int(folders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -37,7 +37,7 @@ def list_folders(folders: DataFrame, root: str, partitions: int | None = None) -
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import pyarrow.fs as pafs
 
-        fs, base = _filesystem(root)
+        fs, base = open_root(root)
         for b in batches:
             out = {"path": [], "size_bytes": [], "modified_at": []}
             for folder in b.column("folder").to_pylist():

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 # The raw inputs of a mirror: listing jobs, browse pages, bucket listing
-# pages, manifests on disk, the mirror tree, the origin's download answers and
-# the append-only failure logs.
+# pages, manifests on disk, the mirror tree, the origin's download answers,
+# lengths and checksums, and the append-only failure logs.
 MIRROR_TABLES = (
     "catalog_jobs",
     "landing_pages",
@@ -16,6 +16,7 @@ MIRROR_TABLES = (
     "manifest_lines",
     "mirror_files",
     "fetch_responses",
+    "fetch_checks",
     "failure_logs",
 )
 

@@ -1,12 +1,12 @@
 """Keeping the object catalog current while listing pages stream in.
 
 Pages may arrive in any order, late and more than once. Every micro-batch
-is stored (once per batch id, so a replayed batch overwrites its own
-copy), then the prefixes the batch touched are listed again from all pages
-received so far and their catalog rows replace the earlier ones in a new
-catalog version. A walk depends only on its own prefix's pages, so the
-catalog after the last batch equals the batch catalog of the whole table,
-whatever the split, order or repeats.
+stores its parsed pages (once per batch id, so a replayed batch overwrites its
+own copy), lists the prefixes it touched again from all their pages received
+so far, and stores what it found with the prefixes it touched. The catalog
+takes each prefix from the last batch that touched it and each key from the
+page fetched last, so it equals the batch catalog of the whole table, whatever
+the split, order or repeats, and a batch never rewrites what it didn't touch.
 """
 
 from __future__ import annotations
@@ -19,18 +19,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mirrorlake.operators import listing as LS
 from mirrorlake.operators.catalog import catalog_snapshot
-from mirrorlake.sinks.tables import _versions
+from mirrorlake.session import child_names
 
 CATALOG_COLUMNS = ["key", "prefix", "size_bytes", "last_modified", "etag", "is_archive"]
 
-
-def _catalog_version(spark: SparkSession, catalog_dir: str, before: int) -> DataFrame | None:
-    versions = [v for v in _versions(spark, catalog_dir) if v < before]
-    if not versions:
-        return None
-    return spark.read.parquet(os.path.join(catalog_dir, f"version={versions[-1]}"))
-
-
 # Received pages are stored by a hash bucket of their prefix, so a batch
 # reads back only the buckets it touched, not everything received so far.
 PREFIX_BUCKETS = 256
@@ -44,8 +36,9 @@ def apply_pages(batch: DataFrame, batch_id: int, state_dir: str) -> None:
     spark = batch.sparkSession
     pages_dir = os.path.join(state_dir, "pages")
     stored = os.path.join(pages_dir, f"batch_id={batch_id}")
-    batch.withColumn("bucket", _bucket()).write.mode("overwrite").partitionBy("bucket").parquet(stored)
-    mine = spark.read.parquet(stored)
+    parsed = LS.parse_listing_pages(batch).withColumn("bucket", _bucket())
+    parsed.write.mode("overwrite").partitionBy("bucket").parquet(stored)
+    mine = spark.read.schema(parsed.schema).parquet(stored)
     buckets = [r[0] for r in mine.select("bucket").distinct().collect()]
     if not buckets:
         return
@@ -53,15 +46,11 @@ def apply_pages(batch: DataFrame, batch_id: int, state_dir: str) -> None:
                 .where(F.col("bucket").isin(buckets) & (F.col("batch_id") <= batch_id))
                 .drop("batch_id", "bucket"))
     touched = mine.select("prefix").distinct()
-    pages = LS.parse_listing_pages(received.join(touched, "prefix", "left_semi"))
-    requests = LS.listing_requests(pages)
-    steps, outcomes = LS.walk_listings(requests)
-    fresh = catalog_snapshot(LS.walked_objects(pages, steps, outcomes)).select(*CATALOG_COLUMNS)
-    catalog_dir = os.path.join(state_dir, "catalog")
-    current = _catalog_version(spark, catalog_dir, batch_id + 1)
-    merged = fresh if current is None else fresh.unionByName(
-        current.select(*CATALOG_COLUMNS).join(touched, "prefix", "left_anti"))
-    merged.write.mode("overwrite").parquet(os.path.join(catalog_dir, f"version={batch_id + 1}"))
+    pages = received.join(touched, "prefix", "left_semi")
+    steps, outcomes = LS.walk_listings(LS.listing_requests(pages))
+    LS.walked_objects(pages, steps, outcomes).write.mode("overwrite").parquet(
+        os.path.join(state_dir, "objects", f"batch_id={batch_id}"))
+    touched.write.mode("overwrite").parquet(os.path.join(state_dir, "touched", f"batch_id={batch_id}"))
 
 
 def stream_listing_catalog(pages: DataFrame, state_dir: str, checkpoint_dir: str,
@@ -79,8 +68,9 @@ CATALOG_SCHEMA = ("key string, prefix string, size_bytes bigint, last_modified t
 
 def current_catalog(spark: SparkSession, state_dir: str) -> DataFrame:
     """The catalog after the latest processed batch (empty before the first)."""
-    catalog_dir = os.path.join(state_dir, "catalog")
-    versions = _versions(spark, catalog_dir)
-    if not versions:
+    touched_dir = os.path.join(state_dir, "touched")
+    if not child_names(spark, touched_dir):
         return spark.createDataFrame([], CATALOG_SCHEMA)
-    return spark.read.parquet(os.path.join(catalog_dir, f"version={versions[-1]}")).select(*CATALOG_COLUMNS)
+    latest = spark.read.parquet(touched_dir).groupBy("prefix").agg(F.max("batch_id").alias("batch_id"))
+    objects = spark.read.parquet(os.path.join(state_dir, "objects")).join(latest, ["prefix", "batch_id"], "left_semi")
+    return catalog_snapshot(objects).select(*CATALOG_COLUMNS)

@@ -18,8 +18,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mirrorlake.functions.text import mirror_path, path_escapes_root
 from mirrorlake.operators.mirror import scan_mirror
-from mirrorlake.plans.sync import SYNC_COLUMNS, append_failure_log, fetch_and_write
+from mirrorlake.plans.sync import SYNC_COLUMNS, fetch_and_write
 from mirrorlake.session import child_names
+from mirrorlake.sinks.mirror import HttpFetcher
 from mirrorlake.sources.manifests import manifest_rows
 
 
@@ -30,8 +31,8 @@ def _read_or_none(spark: SparkSession, path: str, before: int | None = None) ->
     return df if before is None else df.where(F.col("batch_id") < before)
 
 
-def apply_lines(batch: DataFrame, batch_id: int, mirror_files: DataFrame, responses: DataFrame,
-                state_dir: str, mirror_root: str) -> None:
+def apply_lines(batch: DataFrame, batch_id: int, mirror_files: DataFrame, responses: DataFrame | None,
+                state_dir: str, mirror_root: str, fetcher: HttpFetcher | None = None) -> None:
     spark = batch.sparkSession
     pairs = (manifest_rows(batch).select("manifest", "url").distinct()
              .withColumn("path", mirror_path("url")))
@@ -44,20 +45,27 @@ def apply_lines(batch: DataFrame, batch_id: int, mirror_files: DataFrame, respon
     earlier = _read_or_none(spark, os.path.join(state_dir, "paths"), before=batch_id)
     if earlier is not None:
         wanted = wanted.join(earlier.select("path"), "path", "left_anti")
-    status = fetch_and_write(spark, wanted, mirror_root, os.path.join(state_dir, "paths", f"batch_id={batch_id}"),
-                             responses=responses)
-    failed = pairs.join(status.where(~(F.col("ok") & F.col("written"))).drop("url"), "path").select(
-        F.lit(str(batch_id)).alias("run_id"), F.lit("download").alias("stage"), "manifest", "url",
+    fetch_and_write(spark, wanted, mirror_root, os.path.join(state_dir, "paths", f"batch_id={batch_id}"),
+                    responses=responses, fetcher=fetcher)
+    # A line that names a path which failed in an earlier batch is logged as
+    # well, each line's URL once, whatever batch repeats it.
+    failures = _read_or_none(spark, os.path.join(state_dir, "paths"), before=batch_id + 1).where(
+        ~(F.col("ok") & F.col("written"))).drop("url", "batch_id")
+    logged = _read_or_none(spark, os.path.join(state_dir, "rows"), before=batch_id).select("manifest", "url")
+    failed = pairs.join(logged, ["manifest", "url"], "left_anti").join(failures, "path").select(
+        F.lit("download").alias("stage"), "manifest", "url",
         "attempts", F.coalesce("write_error", "error").alias("error"))
-    append_failure_log(failed, os.path.join(state_dir, "failure_log"))
+    failed.write.mode("overwrite").parquet(os.path.join(state_dir, "failure_log", f"run_id={batch_id}"))
 
 
-def stream_manifest_sync(lines: DataFrame, mirror_files: DataFrame, responses: DataFrame, state_dir: str,
-                         mirror_root: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+def stream_manifest_sync(lines: DataFrame, mirror_files: DataFrame, responses: DataFrame | None, state_dir: str,
+                         mirror_root: str, checkpoint_dir: str, available_now: bool = True,
+                         fetcher: HttpFetcher | None = None) -> StreamingQuery:
     """Start the stream over a streaming DataFrame of manifest lines
-    (manifest, line_no, line)."""
+    (manifest, line_no, line), downloading from recorded `responses` or
+    through a live `fetcher`."""
     writer = (lines.writeStream
-              .foreachBatch(lambda df, bid: apply_lines(df, bid, mirror_files, responses, state_dir, mirror_root))
+              .foreachBatch(lambda df, bid: apply_lines(df, bid, mirror_files, responses, state_dir, mirror_root, fetcher))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
