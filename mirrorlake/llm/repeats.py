@@ -7,6 +7,9 @@ runs at cover positions are compared first, about a third of all positions.
 Windows around runs that occur twice are then compared in full, and every
 occurrence but the first has its words removed.
 
+Whole texts that occur earlier are found by fingerprint and go at once; none
+of their windows is a first one, so no other text needs them for comparison.
+
 Texts are dealt out once by document. Equal keys are compared by sorting, so
 a passage in very many documents needs no more memory than a rare one.
 """
@@ -23,11 +26,14 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from mirrorlake.llm.tasks import batch, map_batches, runs_of
 from mirrorlake.llm.words import Words, cover, signed, slices, split_words, whole_windows, window_hashes
+from mirrorlake.session import cut_lineage
 
 WINDOW = 20
 #: Every difference modulo 13 is the difference of two of these.
 PERIOD, COVER = 13, (0, 1, 3, 9)
 ANCHOR = WINDOW - PERIOD + 1
+#: In place of window starts: the whole text occurs earlier.
+WHOLE = -1
 
 
 def _position(words: Words) -> np.ndarray:
@@ -99,7 +105,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lists = b.column("removed")
         changed = {}
         for d in np.flatnonzero(lists.is_valid().to_numpy(zero_copy_only=False)):
-            gone = cover(lists[int(d)].values.to_numpy(), WINDOW, int(words.first[d + 1] - words.first[d]))
+            starts, n = lists[int(d)].values.to_numpy(), int(words.first[d + 1] - words.first[d])
+            gone = np.full(n, n >= WINDOW) if starts[0] == WHOLE else cover(starts, WINDOW, n)
             removed[d] = gone.sum()
             changed[int(d)] = _without(texts[int(d)].as_py().encode(), words, int(d), gone)
         if changed:
@@ -118,6 +125,13 @@ def _without(data: bytes, words: Words, d: int, gone: np.ndarray) -> str:
     return b"".join([*kept, data[at:]]).decode()
 
 
+def _later_copies(texts: DataFrame) -> DataFrame:
+    """_id and _text of texts that a document with a smaller id has as well."""
+    prints = texts.where("text is not null").select("_id", "_text", F.xxhash64("text").alias("a"), F.xxhash64(F.lit(0), "text").alias("b"))
+    firsts = prints.groupBy("a", "b").agg(F.min("_id").alias("first"), F.max("_id").alias("last")).where("first < last")
+    return prints.join(firsts, ["a", "b"]).where("_id > first").select("_id", "_text").distinct()
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """docs with repeated passages cut from `text`, and two more columns:
     n_words (before) and n_removed.
@@ -135,13 +149,15 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     key = ["_id", "_text"]
     texts = docs.withColumns({"_id": F.expr("coalesce(cast(doc_id as long), -9223372036854775808)"), "_text": F.hash("text")})
     places = "_id long, _text int, at int"
-    anchors = map_batches(texts.select(*key, "text"), _anchors, f"h long, {places}")
+    copies = cut_lineage(_later_copies(texts), "copies")
+    # All columns go along, so that every join reads one shuffle of the texts.
+    anchors = map_batches(texts.join(copies, key, "left_anti"), _anchors, f"h long, {places}")
     marks = map_batches(anchors.repartition("h").sortWithinPartitions("h"), _repeated, places)
     marks = marks.groupBy(key).agg(F.collect_list("at").alias("marks"))
-    # All columns go along, so that both joins read one shuffle of the texts.
     windows = map_batches(texts.join(marks, key), _near_anchors, f"h long, {places}")
     later = map_batches(windows.repartition("h").sortWithinPartitions("h", *key, "at"), _later, places)
-    later = later.groupBy(key).agg(F.collect_list("at").alias("removed"))
+    later = later.groupBy(key).agg(F.collect_list("at").alias("removed")).unionByName(
+        copies.withColumn("removed", F.array(F.lit(WHOLE))))
     joined = texts.join(later, key, "left").select(*docs.columns, "removed")
     out = StructType([*docs.schema.fields, StructField("n_words", LongType()), StructField("n_removed", LongType())])
     return map_batches(joined, _cut, out)
