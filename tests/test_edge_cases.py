@@ -268,7 +268,8 @@ def test_manifest_writer_replaces_even_when_empty(spark, tmp_path):
                                   "manifest string, url string")
     sizes = {r.manifest: (r.urls, r.bytes) for r in write_manifests(first, out, "0001").collect()}
     assert sizes == {"m$*X.txt": (2, 24), "k.txt": (1, 12)}
-    assert not any("*" in d for d in os.listdir(os.path.join(out, "text", "run_id=0001")))
+    assert sorted(os.listdir(os.path.join(out, "urls"))) == ["k.txt", "m$*X.txt"]
+    assert (tmp_path / "manifests/urls/m$*X.txt").read_text() == "https://h/a\nhttps://h/b\n"
     second = spark.createDataFrame([("m$*X.txt", None)], "manifest string, url string")
     write_manifests(second, out, "0002")
     got = {(r.manifest, r.url) for r in read_published(spark, out).collect()}
