@@ -274,13 +274,7 @@ def test_manifest_writer_replaces_even_when_empty(spark, tmp_path):
     write_manifests(second, out, "0002")
     got = {(r.manifest, r.url) for r in read_published(spark, out).collect()}
     assert got == {("k.txt", "https://h/c")}
-    folder = os.path.join(out, "text", "run_id=0001")
-    text = []
-    for base, _, files in sorted(os.walk(folder)):
-        for f in sorted(files):
-            if f.endswith(".txt") and "m$%2AX.txt" in base:
-                text += open(os.path.join(base, f)).read().splitlines()
-    assert text == ["https://h/a", "https://h/b"]
+    assert (tmp_path / "manifests/urls/m$*X.txt").read_text() == ""
 
 
 def test_manifest_dir_reads_glob_names_once(spark, tmp_path):
