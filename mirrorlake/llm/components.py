@@ -17,18 +17,26 @@ def components(links: DataFrame) -> DataFrame:
     at the start, a node's neighbours are never gathered, and the number of
     steps grows with the logarithm of the longest path.
     """
-    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
-    state = None
-    while True:
+    edges = cut_lineage(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct(), "links")
+    while _unfinished(edges):
         edges = cut_lineage(_to_smallest(_to_smallest(edges, both=True), both=False), "links")
-        now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if now == state:
-            break
-        state = now
     roots = edges.select("b").distinct().select(F.col("b").alias("node"), F.col("b").alias("root"))
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(roots)
 
 
+def as_links(groups: DataFrame) -> DataFrame:
+    """What `components` returned as links, to go on from with new ones."""
+    return groups.select(F.col("node").alias("a"), F.col("root").alias("b"))
+
+
+def _unfinished(edges: DataFrame) -> int:
+    """How many nodes hang on several others, or on one and hold others too."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("above"), F.lit(0).alias("below")).unionByName(
+        edges.select(F.col("b").alias("node"), F.lit(0).alias("above"), F.lit(1).alias("below")))
+    nodes = ends.groupBy("node").agg(F.sum("above").alias("above"), F.max("below").alias("below"))
+    return nodes.where("above > 1 or above = 1 and below = 1").count()
+
+
 def _to_smallest(edges: DataFrame, both: bool) -> DataFrame:
     """Link neighbours to the smallest node next to them. both: for each node
     its larger neighbours, else its smaller ones and itself."""

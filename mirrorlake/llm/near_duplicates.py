@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mirrorlake.llm.bloom import bloom_filter, filter_size, possible
-from mirrorlake.llm.components import components
+from mirrorlake.llm.components import as_links, components
 from mirrorlake.llm.tasks import batch, map_batches
 from mirrorlake.llm.words import LOWER_CASE, WHITE_SPACE, mix, signed, slices, split_words, whole_windows, window_hashes
 from mirrorlake.session import cut_lineage
@@ -199,9 +199,8 @@ def _connected(table: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": points[moved], "b": points[label[moved]]})
 
 
-def _open(members: DataFrame, links: DataFrame, region: str) -> DataFrame:
+def _open(members: DataFrame, groups: DataFrame, region: str) -> DataFrame:
     """members with the root of their group, in regions of several groups."""
-    groups = components(links)
     rooted = members.join(groups.select(F.col("node").alias("point"), "root"), "point", "left").withColumn("root", F.coalesce("root", "point"))
     several = rooted.groupBy(region).agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x != y").select(region)
     return rooted.join(several, region, "left_semi")
@@ -275,21 +274,21 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     for c in ("a", "b"):
         later = later.join(groups.select(F.col("node").alias(c), F.col("root").alias(f"{c}_root")), c, "left")
     later = later.where("not coalesce(a_root = b_root, false)").select("a", "b").join(first, ["a", "b"], "left_anti")
-    links = links.unionByName(_distances(cut_lineage(later, "pairs"), texts).where(close).select("a", "b"))
+    more = _distances(cut_lineage(later, "pairs"), texts).where(close).select("a", "b")
 
     # Large regions are joined if they share a pivot or point, and measured from a centre.
     joined = components(members.select(F.col("pivot").alias("a"), F.col("point").alias("b")))
     members = members.select("point").distinct().join(joined.select(F.col("node").alias("point"), F.col("root").alias("region")), "point")
-    degree = links.select(F.explode(F.array("a", "b")).alias("point")).groupBy("point").agg(F.count("*").alias("n"))
+    degree = links.unionByName(more).select(F.explode(F.array("a", "b")).alias("point")).groupBy("point").agg(F.count("*").alias("n"))
     centre = members.join(degree, "point", "left").groupBy("region").agg(F.max(F.struct(F.coalesce("n", F.lit(0)), "point"))["point"].alias("centre"))
     members = cut_lineage(members.join(centre, "region"), "members")
     far = _distances(members.select(F.col("point").alias("a"), F.col("centre").alias("b")), texts)
-    links = cut_lineage(links.unionByName(far.where(close).select("a", "b")), "links")
+    groups = components(as_links(groups).unionByName(more).unionByName(far.where(close).select("a", "b")))
 
     # Last, what can be close by its distance from there.
     away = far.select(F.col("a").alias("point"), F.col("b").alias("centre"), (1 - F.col("shared") / F.col("total")).alias("away"))
-    members = cut_lineage(_open(members.join(away, ["point", "centre"]).select("region", "point", "away"), links, "region"), "open")
-    groups = components(links.unionByName(_join_rings(members, texts, percent)))
+    members = cut_lineage(_open(members.join(away, ["point", "centre"]).select("region", "point", "away"), groups, "region"), "open")
+    groups = components(as_links(groups).unionByName(_join_rings(members, texts, percent)))
 
     rooted = points.join(groups.withColumnRenamed("node", "point"), "point", "left").withColumn("root", F.when(F.col("n_shingles") > 0, F.coalesce("root", "point")))
     least = rooted.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))
