@@ -7,7 +7,7 @@ measured too. Large ones that share documents are joined and measured against
 one centre: by the triangle inequality two documents can only be close if
 their distances from it are, so the region falls into rings, and each ring is
 compared with itself and the next. Sets of too different sizes are never
-measured.
+measured, nor those whose sketches already show that they share too little.
 
 Most pairs of documents share nothing and are all at distance 1, where no
 pivot tells them apart. So regions start from an exact condition: two sets
@@ -43,6 +43,8 @@ _COUNTED_TOGETHER = 1 << 22
 SMALL = 32
 #: Documents of a ring that are compared at a time with as many others.
 BLOCK = 256
+#: Counters in the sketch of a set.
+COUNTERS = 256
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -166,6 +168,35 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch(a=b.column("a"), b=b.column("b"), shared=both.astype(np.int64), total=(n + m - both).astype(np.int64))
 
 
+def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many shingles of each text have each of COUNTERS short hashes. Sets
+    with a count that takes more than a byte get no sketch."""
+    for b in slices(batches):
+        hashes, owner, _ = shingle_sets(b.column("text"))
+        at = owner * COUNTERS + (hashes % np.uint64(COUNTERS)).astype(np.int64)
+        counts = np.bincount(at, minlength=b.num_rows * COUNTERS).reshape(-1, COUNTERS)
+        fits = counts.max(axis=1, initial=0) < 256
+        sketch = [c.tobytes() if f else None for c, f in zip(counts.astype(np.uint8), fits, strict=True)]
+        yield batch(point=b.column("point"), sketch=pa.array(sketch, pa.binary()))
+
+
+def _maybe_close(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """pairs without those that their sketches rule out: two sets share at most
+    the smaller count of each short hash. No close pair is lost."""
+    one, two = (sketches.withColumnsRenamed({"point": c, "sketch": f"{c}_sketch"}) for c in ("a", "b"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            both = [b.column(f"{c}_sketch") for c in ("a", "b")]
+            known = np.logical_and(*(c.is_valid().to_numpy(zero_copy_only=False) for c in both))
+            x, y = (np.frombuffer(b"".join(s or bytes(COUNTERS) for s in c.to_pylist()), np.uint8).reshape(-1, COUNTERS) for c in both)
+            shared = np.minimum(x, y).sum(axis=1, dtype=np.int64)
+            total = x.sum(axis=1, dtype=np.int64) + y.sum(axis=1, dtype=np.int64) - shared
+            yield b.select(["a", "b"]).filter(pa.array(~known | (100 * shared >= percent * total)))
+
+    return cut_lineage(map_batches(pairs.join(one, "a").join(two, "b").select("a", "b", "a_sketch", "b_sketch"), run, "a long, b long"), "pairs")
+
+
 def _distances(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """(a, b, shared, total) for pairs of points; texts has one text by point."""
     one, two = (texts.withColumnsRenamed({"point": c, "text": f"{c}_text"}).join(pairs.select(c).distinct(), c, "left_semi") for c in ("a", "b"))
@@ -222,7 +253,8 @@ def _join_rings(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame
     one, two = blocks.select("region", F.col("block").alias("x")), blocks.select("region", F.col("block").alias("y"))
     pairs = one.join(two, "region").where("x <= y and abs(x.ring - y.ring) <= 1 and not coalesce(x.known = y.known, false)")
     sides = pairs.select("region", "x", "y", F.explode(F.array_distinct(F.array("x", "y"))).alias("block"))
-    rows = placed.join(sides, ["region", "block"]).select("region", "x", "y", "point").join(texts, "point")
+    # Written first, so that its size is known and a small one is sent to the texts.
+    rows = cut_lineage(placed.join(sides, ["region", "block"]).select("region", "x", "y", "point"), "sides").join(texts, "point")
     return rows.groupBy("region", "x", "y").applyInArrow(lambda t: _connected(t, percent), "a long, b long")
 
 
@@ -267,14 +299,15 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     # First every point against the pivot of its regions.
     close = F.col("shared") * 100 >= F.col("total") * percent
-    links = _distances(first, texts).where(close).select("a", "b")
+    sketches = cut_lineage(map_batches(texts, _sketches, "point long, sketch binary"), "sketches")
+    links = _distances(_maybe_close(first, sketches, percent), texts).where(close).select("a", "b")
 
     # Then the others of small regions, unless they are in one group by now.
     groups = components(links)
     for c in ("a", "b"):
         later = later.join(groups.select(F.col("node").alias(c), F.col("root").alias(f"{c}_root")), c, "left")
     later = later.where("not coalesce(a_root = b_root, false)").select("a", "b").join(first, ["a", "b"], "left_anti")
-    more = _distances(cut_lineage(later, "pairs"), texts).where(close).select("a", "b")
+    more = _distances(_maybe_close(later, sketches, percent), texts).where(close).select("a", "b")
 
     # Large regions are joined if they share a pivot or point, and measured from a centre.
     joined = components(members.select(F.col("pivot").alias("a"), F.col("point").alias("b")))
