@@ -29,7 +29,7 @@ from mirrorlake.llm.url_filter import url_host
 from mirrorlake.llm.words import slices
 from mirrorlake.session import cut_lineage
 
-#: A text belongs to the template only if it is on all pages of a host with so many.
+#: A text outside articles belongs to the template only if it is on all pages of a host with so many.
 MIN_PAGES = 20
 
 _MARKUP = re.compile(
@@ -108,10 +108,11 @@ def read_blocks(page: str) -> tuple[list[tuple[str, str, bool]], Counter]:
     return blocks, elements
 
 
-def _main_blocks(page: str) -> tuple[list[tuple[str, str]], Counter]:
+def _main_blocks(page: str) -> tuple[list[tuple[str, str]], Counter, bool]:
+    """The blocks that may hold main text, the elements, and whether the page has an article."""
     blocks, elements = read_blocks(page)
     in_article = any(article for *_, article in blocks) or any(place.rpartition("/")[2] in _ARTICLE for place in elements)
-    return [(place, text) for place, text, article in blocks if article or not in_article], elements
+    return [(place, text) for place, text, article in blocks if article or not in_article], elements, in_article
 
 
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,7 +120,7 @@ def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for b in slices(batches, "html"):
         rows = []
         for host, page in zip(b.column("host").to_pylist(), b.column("html").to_pylist(), strict=True):
-            blocks, elements = _main_blocks(page or "")
+            blocks, elements, _ = _main_blocks(page or "")
             key = hash_text(page or "")
             rows += [(host, key, place, "", n) for place, n in elements.items()]
             rows += [(host, key, place, hash_text(text), n) for (place, text), n in Counter(blocks).items()]
@@ -150,7 +151,8 @@ def deduce_templates(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
 def extract_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
     """pages with the main text of `html` in column `text`: its blocks in page
     order, joined by a space, with character references decoded and white space
-    turned into single spaces.
+    turned into single spaces. The text of an article stays whole, however many
+    pages repeat it; template texts are left out of pages without an article.
 
     Pages need url and html. Null or empty html gives an empty text, a null
     url counts as a host of its own, repeated pages are read alike, and a column of
@@ -164,7 +166,8 @@ def extract_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
         for b in slices(batches, "html"):
             texts = []
             for page, fixed in zip(b.column("html").to_pylist(), b.column("_fixed").to_pylist(), strict=True):
-                blocks, fixed = _main_blocks(page or "")[0], set(fixed or ())
+                blocks, _, in_article = _main_blocks(page or "")
+                fixed = set() if in_article else set(fixed or ())
                 texts.append(" ".join(t for place, t in blocks if not fixed or f"{place} {hash_text(t)}" not in fixed))
             yield pa.RecordBatch.from_arrays([*b.columns[:-1], pa.array(texts, pa.string())], [*b.schema.names[:-1], "text"])
 

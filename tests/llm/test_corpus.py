@@ -146,11 +146,18 @@ def test_main_text_without_menus_and_template_texts(spark):
     page = '<html><head><title>t</title><script>"<p>no</p>"</script></head><body><nav><li>menu</nav><div class="side ad">buy</div><article><h1>Head {0}</h1><p>Read on</p><p>a&amp;b <b>bo</b>ld\n {0}<br>next<p>last<form>mail</form><div class="comments">me too</div></article><footer>end</footer>'
     rows = [(i, "http://a.example/x", page.format(i)) for i in range(25)] + [(100, None, None), (101, "http://b.example/", "plain <i>te</i>xt"), (102, "http://b.example/", page.format("é"))]
     got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    assert got[3] == "Head 3 a&b bold 3"  # what never changes is template
+    assert got[3] == "Head 3 Read on a&b bold 3 next last"  # an article stays whole on hosts of any size
     assert got[102] == "Head é Read on a&b bold é next last"
     assert got[100] == "" and got[101] == "plain text"
 
 
+def test_an_article_on_all_pages_of_a_host_stays(spark):
+    rows = [(i, "http://a.example/", f"<body><div>{i}</div><article><p>One article</article>") for i in range(25)]
+    rows += [(i, "http://b.example/", f"<body><p>On every page<p>Text {i}") for i in range(25)]
+    got = Counter(r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect())
+    assert got == Counter({"One article": 25} | {f"Text {i}": 1 for i in range(25)})
+
+
 def test_url_rules(spark):
     rules = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("org", "/fr/", "allow"), ("a.org", "/", "block")]
     urls = ["http://X.net/a", "https://www.example.net/en/1?q", "https://example.net/de", "http://net", "http://b.a.org/fr/x", "http://a.org/fr", "none", None, "://net/", "http://ne.t/x", "http://É.NET/#a"]
