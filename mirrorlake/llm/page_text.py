@@ -43,6 +43,8 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ARTICLE = frozenset(("article", "main"))
+#: Elements that hold a page's main text, so nothing around them is an aside.
+_WHOLE = frozenset(("html", "body", "main"))
 #: Elements, and words in their class, id or role, that hold no main text.
 _ASIDE_TAGS = frozenset("head nav footer aside form dialog menu".split())
 _ASIDE_NAMES = frozenset(
@@ -63,15 +65,20 @@ def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
 def read_blocks(page: str) -> tuple[list[tuple[str, str, bool]], Counter]:
     """The texts of a page's blocks outside asides, as (place, text, whether in
     an article), and how often each element occurs by place. Elements that are
-    never closed end with the one around them."""
-    open_tags: list[tuple[str, str, bool, bool]] = [("", "", False, False)]  # tag, place, in an aside, in an article
-    blocks, elements, text, at = [], Counter(), [], 0
+    never closed end with the one around them.
+
+    What holds the body, the main element or the page's longest article is no
+    aside, whatever its name, nor are other articles as far out as that one."""
+    open_tags: list[tuple[str, str, tuple[int, ...], int | None]] = [("", "", (), None)]  # tag, place, asides around it, article (0: main)
+    found, elements, text, at = [], Counter(), [], 0
+    n_asides, no_asides, articles, sizes = 0, set(), [()], Counter()
 
     def end_block() -> None:
         if words := html.unescape("".join(text)).split():
-            _, place, aside, article = open_tags[-1]
-            if not aside:
-                blocks.append((place, " ".join(words), article))
+            _, place, asides, article = open_tags[-1]
+            found.append((place, " ".join(words), asides, article is not None))
+            if article and asides == articles[article]:
+                sizes[article] += len(found[-1][1])
         text.clear()
 
     for m in _MARKUP.finditer(page):
@@ -85,27 +92,35 @@ def read_blocks(page: str) -> tuple[list[tuple[str, str, bool]], Counter]:
         if m[2]:
             depth = next((i for i in range(len(open_tags) - 1, 0, -1) if open_tags[i][0] == tag), 0)
             if depth:
-                end_block() if tag not in _INLINE or open_tags[depth][2] else None
+                end_block() if tag not in _INLINE or open_tags[depth][2] != open_tags[depth - 1][2] else None
                 del open_tags[depth:]
             elif tag not in _INLINE:
                 end_block()
             continue
-        _, place, aside, article = open_tags[-1]
-        hidden = aside or _is_aside(tag, m[4], article)
-        if tag not in _INLINE or hidden != aside:
+        if tag not in _INLINE:
             end_block()
         if tag in _VOID:
             continue
         if tag in ("p", "li", "td", "th", "tr", "dt", "dd", "option") and open_tags[-1][0] == tag:
             open_tags.pop()
-            _, place, aside, article = open_tags[-1]
-            hidden = aside or _is_aside(tag, m[4], article)
+        _, place, asides, article = open_tags[-1]
+        if tag in _WHOLE:
+            no_asides.update(asides)
+        elif tag == "article":
+            articles.append(asides)
+        elif _is_aside(tag, m[4], article is not None):
+            end_block()
+            n_asides += 1
+            asides = (*asides, n_asides)
         place = f"{place}/{tag}" if tag not in _INLINE else place
         elements[place] += 1
-        open_tags.append((tag, place, hidden, article or tag in _ARTICLE))
+        open_tags.append((tag, place, asides, len(articles) - 1 if tag == "article" else article or 0 if tag == "main" else article))
     text.append(page[at:])
     end_block()
-    return blocks, elements
+    if sizes:
+        around = len(articles[max(sizes, key=sizes.get)])
+        no_asides.update(i for asides in articles if len(asides) <= around for i in asides)
+    return [(place, words, article) for place, words, asides, article in found if no_asides.issuperset(asides)], elements
 
 
 def _main_blocks(page: str) -> tuple[list[tuple[str, str]], Counter, bool]:

@@ -14,7 +14,7 @@ from mirrorlake.llm import byte_cnn, line_rules, near_duplicates as nd
 from mirrorlake.llm.chat import fold_events, read_loss, read_turns, render
 from mirrorlake.llm.decontamination import find_passages, hit_count, remove_passages
 from mirrorlake.llm.packing import default_tokenizer, pack
-from mirrorlake.llm.page_text import extract_text
+from mirrorlake.llm.page_text import extract_text, read_blocks
 from mirrorlake.llm.repeats import remove_repeats
 from mirrorlake.llm.sharding import assign_shards
 from mirrorlake.llm.url_filter import judge_urls
@@ -158,6 +158,20 @@ def test_an_article_on_all_pages_of_a_host_stays(spark):
     assert got == Counter({"One article": 25} | {f"Text {i}": 1 for i in range(25)})
 
 
+def article_text(page):
+    return " ".join(text for _, text, article in read_blocks(page)[0] if article)
+
+
+def test_what_holds_the_article_is_no_aside():
+    story = "<article><p>Story {}</article>"
+    for around in ('<body class="no-sidebar">{}', '<body><main class="with-comments">{}</main>', "<body><form>{}</form>", '<div id="menu-page"><body>{}</div>', '<div class="has-sidebar">{}</div><article>Tip</article>'):
+        assert article_text(around.format(story)).startswith("Story {}")
+    assert article_text('<article class="social">Story</article>') == "Story"
+    assert article_text('<form><article>St<b id="x">or</b>y</article></form>') == "Story"
+    assert article_text(f'<form>{story}<div class="related"><article>Tip</article></div></form>') == "Story {}"
+    assert article_text('<div class="with-menu"><article>One</article></div><div class="with-menu"><article>Second</article></div>') == "One Second"
+
+
 def test_url_rules(spark):
     rules = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("org", "/fr/", "allow"), ("a.org", "/", "block")]
     urls = ["http://X.net/a", "https://www.example.net/en/1?q", "https://example.net/de", "http://net", "http://b.a.org/fr/x", "http://a.org/fr", "none", None, "://net/", "http://ne.t/x", "http://É.NET/#a"]
