@@ -32,13 +32,18 @@ from mirrorlake.session import cut_lineage
 #: A text outside articles belongs to the template only if it is on all pages of a host with so many.
 MIN_PAGES = 20
 
+_ATTRIBUTES = r"""((?:[^>"']++|"[^"]*+"|'[^']*+')*+)"""
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)
-    |<(script|style|noscript|template|textarea|title|svg|iframe|select|button|object)\b.*?(?:</\1\s*>|\Z)
-    |<(/?)([a-z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>
+    rf"""<!--(?:-?>|.*?(?:--!?>|\Z))
+    |<(/?)([a-z][^\s/>]*+){_ATTRIBUTES}>
     |</?[a-z!?][^>]*+>""",
     re.I | re.S | re.X,
 )
+_SELF_CLOSED = re.compile(r"""(?:^|[\s"'])/\Z""")
+#: Elements without markup inside: they end at their closing tag or with the page.
+_RAW = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.I) for tag in ("script", "style", "textarea", "title")}
+#: Elements that are left out with all they hold, if they are closed.
+_LEFT_OUT = {tag: re.compile(rf"<(/?){tag}(?=[\s/>]){_ATTRIBUTES}>", re.I) for tag in ("noscript", "template", "svg", "iframe", "select", "button", "object")}
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -62,6 +67,17 @@ def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
     return bool(words & _ASIDE_NAMES) or "header" in words and not in_article
 
 
+def _ends(page: str, tag: str) -> dict[int, int]:
+    """Where each closed element of a kind starts and ends."""
+    ends, started = {}, []
+    for m in _LEFT_OUT[tag].finditer(page):
+        if not m[1] and not _SELF_CLOSED.search(m[2]):
+            started.append(m.start())
+        elif m[1] and started:
+            ends[started.pop()] = m.end()
+    return ends
+
+
 def read_blocks(page: str) -> tuple[list[tuple[str, str, bool]], Counter]:
     """The texts of a page's blocks outside asides, as (place, text, whether in
     an article), and how often each element occurs by place. Elements that are
@@ -72,6 +88,7 @@ def read_blocks(page: str) -> tuple[list[tuple[str, str, bool]], Counter]:
     open_tags: list[tuple[str, str, tuple[int, ...], int | None]] = [("", "", (), None)]  # tag, place, asides around it, article (0: main)
     found, elements, text, at = [], Counter(), [], 0
     n_asides, no_asides, articles, sizes = 0, set(), [()], Counter()
+    ends: dict[str, dict[int, int]] = {}
 
     def end_block() -> None:
         if words := html.unescape("".join(text)).split():
@@ -81,15 +98,28 @@ def read_blocks(page: str) -> tuple[list[tuple[str, str, bool]], Counter]:
                 sizes[article] += len(found[-1][1])
         text.clear()
 
-    for m in _MARKUP.finditer(page):
+    while m := _MARKUP.search(page, at):
         text.append(page[at : m.start()])
         at = m.end()
-        tag = (m[3] or "").lower()
+        closing, tag, attributes = m.groups()
         if not tag:
             continue
-        if tag in _INLINE and not m[4]:
+        tag = tag.lower()
+        if tag in _INLINE and not attributes:
+            continue
+        self_closed = attributes and attributes[-1] == "/" and _SELF_CLOSED.search(attributes)
+        if tag in _RAW or tag in _LEFT_OUT:
+            if closing or self_closed:
+                continue
+            if tag in _RAW:
+                end = _RAW[tag].search(page, at)
+                at = end.end() if end else len(page)
+            else:
+                if tag not in ends:
+                    ends[tag] = _ends(page, tag)
+                at = ends[tag].get(m.start(), at)
             continue
-        if m[2]:
+        if closing:
             depth = next((i for i in range(len(open_tags) - 1, 0, -1) if open_tags[i][0] == tag), 0)
             if depth:
                 end_block() if tag not in _INLINE or open_tags[depth][2] != open_tags[depth - 1][2] else None
@@ -99,7 +129,7 @@ def read_blocks(page: str) -> tuple[list[tuple[str, str, bool]], Counter]:
             continue
         if tag not in _INLINE:
             end_block()
-        if tag in _VOID:
+        if tag in _VOID or self_closed:
             continue
         if tag in ("p", "li", "td", "th", "tr", "dt", "dd", "option") and open_tags[-1][0] == tag:
             open_tags.pop()
@@ -108,7 +138,7 @@ def read_blocks(page: str) -> tuple[list[tuple[str, str, bool]], Counter]:
             no_asides.update(asides)
         elif tag == "article":
             articles.append(asides)
-        elif _is_aside(tag, m[4], article is not None):
+        elif _is_aside(tag, attributes, article is not None):
             end_block()
             n_asides += 1
             asides = (*asides, n_asides)

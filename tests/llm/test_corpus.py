@@ -172,6 +172,13 @@ def test_what_holds_the_article_is_no_aside():
     assert article_text('<div class="with-menu"><article>One</article></div><div class="with-menu"><article>Second</article></div>') == "One Second"
 
 
+def test_no_text_is_lost_behind_an_element_without_an_end():
+    for tag in ('<svg class="x" />', "<svg/>", "<button-group>", "<select-box/>", "<title-bar>", "<iframe src='a'/>", "<button>", "<object data=a>", "<script src='a'/>", "<!-->", '<div class="ad"/>'):
+        assert article_text(f"<article><p>One</p>{tag}<p>Two</p></article><svg><path/>icon</svg><button>Buy</button><!-- end -->") == "One Two"
+    page = "<article>One<button>Buy</button><svg><title>t</title><svg>a</svg>b</svg><STYLE>p</STYLE ><script>'<!--<p>'</script> two<script>never closed<p>"
+    assert article_text(page) == "One two"
+
+
 def test_url_rules(spark):
     rules = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("org", "/fr/", "allow"), ("a.org", "/", "block")]
     urls = ["http://X.net/a", "https://www.example.net/en/1?q", "https://example.net/de", "http://net", "http://b.a.org/fr/x", "http://a.org/fr", "none", None, "://net/", "http://ne.t/x", "http://É.NET/#a"]
