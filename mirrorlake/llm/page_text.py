@@ -1,11 +1,16 @@
 """Extracting the main text of web pages with templates deduced by site.
 
-Pages of one host are filled into a template. Its tokens, elements at their
-place and texts that never change, occur equally often on the same pages, so
-tokens with one occurrence vector form a class, and the class of the page
-body is the template's frame. What lies in the frame's slots differs from
-page to page: slots in an article (or the body, where no page element is
-marked as one) hold the main text, slots in menus, adverts and the like don't.
+Pages of one host are filled into a template. Its tokens, elements and texts
+at their place, occur equally often on the same pages, so tokens with one
+occurrence vector form a class. A text in one class with an element around it
+belongs to the template: it is there whenever the element is. The class of the
+whole page is the template's frame, and classes of elements that only some
+pages have are nested in it. All other texts fill the template's slots.
+
+Names of elements and classes tell what a slot is for: an article, an aside
+such as a menu or an advert, or neither. The main text is the article, which
+stays whole; a page without one has its main text in the slots that are no
+asides.
 
 An occurrence vector is kept as one combined hash of its pages and counts, so
 a host with very many pages needs no more room than a small one.
@@ -17,7 +22,7 @@ import hashlib
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Collection, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,8 +34,8 @@ from mirrorlake.llm.url_filter import url_host
 from mirrorlake.llm.words import slices
 from mirrorlake.session import cut_lineage
 
-#: A text outside articles belongs to the template only if it is on all pages of a host with so many.
-MIN_PAGES = 20
+#: A class needs so many different pages of a host: fewer may agree by chance.
+MIN_PAGES = 5
 
 _ATTRIBUTES = r"""((?:[^>"']++|"[^"]*+"|'[^']*+')*+)"""
 _MARKUP = re.compile(
@@ -62,8 +67,10 @@ _ASIDE_NAMES = frozenset(
 def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in _ASIDE_TAGS or tag == "header" and not in_article:
         return True
-    names = " ".join(filter(None, (x for m in _NAMES.findall(attributes) for x in m))).lower() if "=" in attributes else ""
-    words = set(re.split(r"[^a-z0-9]+", names))
+    named = _NAMES.findall(attributes) if "=" in attributes else ()
+    if not named:
+        return False
+    words = set(re.split(r"[^a-z0-9]+", " ".join(x for m in named for x in m).lower()))
     return bool(words & _ASIDE_NAMES) or "header" in words and not in_article
 
 
@@ -78,15 +85,15 @@ def _ends(page: str, tag: str) -> dict[int, int]:
     return ends
 
 
-def read_blocks(page: str) -> tuple[list[tuple[str, str, bool]], Counter]:
-    """The texts of a page's blocks outside asides, as (place, text, whether in
-    an article), and how often each element occurs by place. Elements that are
-    never closed end with the one around them.
+def read_blocks(page: str) -> tuple[list[tuple[str, str, str]], Counter]:
+    """The texts of a page's blocks, as (place, text, "article", "aside" or ""),
+    and how often each element occurs by place, the page itself at place "".
+    Elements that are never closed end with the one around them.
 
     What holds the body, the main element or the page's longest article is no
     aside, whatever its name, nor are other articles as far out as that one."""
     open_tags: list[tuple[str, str, tuple[int, ...], int | None]] = [("", "", (), None)]  # tag, place, asides around it, article (0: main)
-    found, elements, text, at = [], Counter(), [], 0
+    found, elements, text, at = [], Counter({"": 1}), [], 0
     n_asides, no_asides, articles, sizes = 0, set(), [()], Counter()
     ends: dict[str, dict[int, int]] = {}
 
@@ -120,7 +127,7 @@ def read_blocks(page: str) -> tuple[list[tuple[str, str, bool]], Counter]:
                 at = ends[tag].get(m.start(), at)
             continue
         if closing:
-            depth = next((i for i in range(len(open_tags) - 1, 0, -1) if open_tags[i][0] == tag), 0)
+            depth = len(open_tags) - 1 if open_tags[-1][0] == tag else next((i for i in range(len(open_tags) - 1, 0, -1) if open_tags[i][0] == tag), 0)
             if depth:
                 end_block() if tag not in _INLINE or open_tags[depth][2] != open_tags[depth - 1][2] else None
                 del open_tags[depth:]
@@ -150,47 +157,52 @@ def read_blocks(page: str) -> tuple[list[tuple[str, str, bool]], Counter]:
     if sizes:
         around = len(articles[max(sizes, key=sizes.get)])
         no_asides.update(i for asides in articles if len(asides) <= around for i in asides)
-    return [(place, words, article) for place, words, asides, article in found if no_asides.issuperset(asides)], elements
+    return [(place, words, "aside" if not no_asides.issuperset(asides) else "article" if article else "") for place, words, asides, article in found], elements
 
 
-def _main_blocks(page: str) -> tuple[list[tuple[str, str]], Counter, bool]:
-    """The blocks that may hold main text, the elements, and whether the page has an article."""
+def main_text(page: str, template: Callable[[], Collection[int]] = tuple) -> str:
+    """A page's main text. `template` gives the keys of its host's template
+    texts; it is called for pages without an article only. If all texts are in
+    the template, they are what the page says."""
     blocks, elements = read_blocks(page)
-    in_article = any(article for *_, article in blocks) or any(place.rpartition("/")[2] in _ARTICLE for place in elements)
-    return [(place, text) for place, text, article in blocks if article or not in_article], elements, in_article
+    if any(place.rpartition("/")[2] in _ARTICLE for place in elements):
+        return " ".join(text for _, text, name in blocks if name == "article")
+    fixed = template()
+    texts = [(place, text) for place, text, name in blocks if not name]
+    return " ".join([text for place, text in texts if text_key(place, text) not in fixed] if fixed else ()) or " ".join(text for _, text in texts)
+
+
+def text_key(place: str, text: str) -> int:
+    return int.from_bytes(hashlib.blake2b(f"{place} {text}".encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
 
 
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each page's elements and texts by place, with their counts."""
+    """Each page's elements (without a text) and texts by place, with their counts."""
     for b in slices(batches, "html"):
         rows = []
         for host, page in zip(b.column("host").to_pylist(), b.column("html").to_pylist(), strict=True):
-            blocks, elements, _ = _main_blocks(page or "")
-            key = hash_text(page or "")
-            rows += [(host, key, place, "", n) for place, n in elements.items()]
-            rows += [(host, key, place, hash_text(text), n) for (place, text), n in Counter(blocks).items()]
+            blocks, elements = read_blocks(page or "")
+            key = text_key("", page or "")
+            rows += [(host, key, place, None, n) for place, n in elements.items()]
+            rows += [(host, key, place, text_key(place, text), n) for (place, text), n in Counter((place, text) for place, text, _ in blocks).items()]
         columns = list(zip(*rows, strict=True)) or [[]] * 5
-        yield batch(host=pa.array(columns[0], pa.string()), page=pa.array(columns[1], pa.string()), place=pa.array(columns[2], pa.string()),
-                    text=pa.array(columns[3], pa.string()), n=pa.array(columns[4], pa.int64()))
-
-
-def hash_text(text: str) -> str:
-    return hashlib.blake2b(text.encode("utf-8", "surrogatepass"), digest_size=12).hexdigest()
+        yield batch(host=pa.array(columns[0], pa.string()), page=pa.array(columns[1], pa.int64()), place=pa.array(columns[2], pa.string()),
+                    text=pa.array(columns[3], pa.int64()), n=pa.array(columns[4], pa.int64()))
 
 
 def deduce_templates(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
-    """(host, fixed): the texts of each host's template, as place and text hash.
+    """(host, fixed): the keys of each host's template texts.
 
-    Tokens are grouped by host and occurrence vector; a text in one class with
-    an element occurs wherever that element does, and as often. Only classes
-    on every page of a host with `min_pages` different pages count."""
-    tokens = map_batches(pages.select("host", "html"), _tokens, "host string, page string, place string, text string, n long").distinct()
+    Tokens are grouped by host and occurrence vector. A text is in the template
+    if its class, found on `min_pages` different pages at least, has an element
+    around it."""
+    tokens = map_batches(pages.select("host", "html"), _tokens, "host string, page long, place string, text long, n long").distinct()
     vectors = tokens.groupBy("host", "place", "text").agg(F.bit_xor(F.xxhash64("page", "n")).alias("vector"), F.count("*").alias("pages"))
-    vectors = cut_lineage(vectors.where(F.col("pages") >= min_pages), "vectors")
-    total = vectors.where("text = ''").groupBy("host").agg(F.max("pages").alias("all_pages"))
-    frames = vectors.where("text = ''").select("host", "vector").distinct()
-    fixed = vectors.where("text != ''").join(total, "host").where("pages = all_pages").join(frames, ["host", "vector"], "left_semi")
-    return fixed.groupBy("host").agg(F.collect_set(F.concat_ws(" ", "place", "text")).alias("fixed"))
+    classes = vectors.where(F.col("pages") >= min_pages).groupBy("host", "vector").agg(
+        F.collect_set(F.when(F.col("text").isNull(), F.concat("place", F.lit("/")))).alias("elements"),
+        F.collect_set(F.when(F.col("text").isNotNull(), F.struct(F.concat("place", F.lit("/")).alias("place"), "text"))).alias("texts"))
+    inside = F.filter("texts", lambda t: F.exists("elements", lambda e: F.startswith(t["place"], e)))
+    return classes.select("host", F.explode(inside["text"]).alias("text")).groupBy("host").agg(F.collect_set("text").alias("fixed"))
 
 
 def extract_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
@@ -209,11 +221,8 @@ def extract_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in slices(batches, "html"):
-            texts = []
-            for page, fixed in zip(b.column("html").to_pylist(), b.column("_fixed").to_pylist(), strict=True):
-                blocks, _, in_article = _main_blocks(page or "")
-                fixed = set() if in_article else set(fixed or ())
-                texts.append(" ".join(t for place, t in blocks if not fixed or f"{place} {hash_text(t)}" not in fixed))
+            fixed = b.column("_fixed")
+            texts = [main_text(page or "", lambda i=i: set(fixed[i].as_py() or ())) for i, page in enumerate(b.column("html").to_pylist())]
             yield pa.RecordBatch.from_arrays([*b.columns[:-1], pa.array(texts, pa.string())], [*b.schema.names[:-1], "text"])
 
     joined = hosted.join(templates.select(F.col("host").alias("_host"), F.col("fixed").alias("_fixed")), "_host", "left").select(*pages.columns, "_fixed")

@@ -158,8 +158,17 @@ def test_an_article_on_all_pages_of_a_host_stays(spark):
     assert got == Counter({"One article": 25} | {f"Text {i}": 1 for i in range(25)})
 
 
+def test_templates_of_pages_without_an_article(spark):
+    frame = "<body><ul><li>Start<li>Contact</ul><div><p>Text {0}<p>More {0}</div>{1}<table><td>Our shop</table>"
+    rows = [(i, "http://a.example/", frame.format(i, "<section><h2>Reviews</h2><i>by {0}</i></section>".format(i) if i % 2 else "")) for i in range(12)]
+    rows += [(20 + i, "http://b.example/", f"<body><nav>{i}</nav><p>The same notice") for i in range(12)] + [(40, "http://c.example/", frame.format(1, ""))]
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got[2] == "Text 2 More 2" and got[3] == "Text 3 More 3 by 3"  # a nested template's heading goes too
+    assert got[20] == "The same notice" and got[40] == "Start Contact Text 1 More 1 Our shop"
+
+
 def article_text(page):
-    return " ".join(text for _, text, article in read_blocks(page)[0] if article)
+    return " ".join(text for _, text, name in read_blocks(page)[0] if name == "article")
 
 
 def test_what_holds_the_article_is_no_aside():
