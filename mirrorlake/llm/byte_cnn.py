@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from mirrorlake.llm.samples import labelled_texts
 from mirrorlake.llm.tasks import map_batches
 from mirrorlake.llm.words import slices, text_bytes
 
@@ -27,6 +28,8 @@ CHUNK = 1024
 #: Training reads so many documents of each label at most, and so many bytes of their texts.
 TRAINING_DOCS = 1500
 TRAINING_BYTES = 2 << 20
+#: Longer documents are trained on in passages of so many characters together.
+TRAINING_CHARS = 100_000
 _TOGETHER = 64
 
 
@@ -143,21 +146,14 @@ def is_held_out(doc_id: Column | str) -> Column:
     return F.coalesce(F.crc32(column.cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def learn(docs: DataFrame, labels: DataFrame, max_docs: int = TRAINING_DOCS, max_bytes: int = TRAINING_BYTES) -> Network:
+def learn(docs: DataFrame, labels: DataFrame, max_docs: int = TRAINING_DOCS, max_bytes: int = TRAINING_BYTES, max_chars: int = TRAINING_CHARS) -> Network:
     """Train on labelled documents that aren't held out: of each label at most
-    `max_docs`, chosen by a hash of doc_id, and `max_bytes` of text. Without
-    both labels the network is untrained, and scores mean nothing."""
+    `max_docs`, chosen by a hash of doc_id, and `max_bytes` of text. A document
+    of more than `max_chars` characters gives so many, in passages spread over
+    all of it. Without both labels the network is untrained, and scores mean
+    nothing."""
     known = labels.where("quality in (0, 1)").where(~is_held_out("doc_id")).groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    texts, targets = [], []
-    for label in (0, 1):
-        chosen = known.where(F.col("quality") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs)
-        size = 0
-        for r in docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where("length(text) <= 20000").orderBy(F.xxhash64("doc_id"), "doc_id").toLocalIterator():
-            size += len(r.text)
-            if size > max_bytes:
-                break
-            texts.append(r.text)
-            targets.append(label)
+    texts, targets = labelled_texts(docs.where("text is not null"), known, max_docs, max_bytes, max_chars)
     return train(texts, targets) if len(set(targets)) == 2 else new_network()
 
 

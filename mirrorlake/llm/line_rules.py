@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField, StructType
 
+from mirrorlake.llm.samples import labelled_texts
 from mirrorlake.llm.tasks import map_batches
 from mirrorlake.llm.words import Words, cover, mix, slices, span_hashes, split_words, whole_windows, window_hashes
 
@@ -30,6 +31,8 @@ MIN_CONTENT = 0.5
 #: Labelled documents that training reads, at most, and text bytes of each class.
 TRAINING_DOCS = 3000
 TRAINING_BYTES = 6 << 20
+#: Longer documents are trained on in passages of so many characters together.
+TRAINING_CHARS = 100_000
 
 _SYMBOLS = np.zeros(256, bool)
 _SYMBOLS[list(b"#*$%&|<>")] = True
@@ -188,21 +191,13 @@ def train_chain(texts: list[str], good: list[bool], epochs: int = 60) -> Chain:
     return Chain(emit, step)
 
 
-def learn(docs: DataFrame, labels: DataFrame, max_docs: int = TRAINING_DOCS, max_bytes: int = TRAINING_BYTES) -> Chain:
+def learn(docs: DataFrame, labels: DataFrame, max_docs: int = TRAINING_DOCS, max_bytes: int = TRAINING_BYTES, max_chars: int = TRAINING_CHARS) -> Chain:
     """A field from at most `max_docs` labelled documents of each quality and
-    `max_bytes` of their text, chosen by a hash of doc_id. Without labels of
-    both kinds every line counts as content."""
+    `max_bytes` of their text, chosen by a hash of doc_id. A document of more than
+    `max_chars` characters gives so many, in passages spread over all of it.
+    Without labels of both kinds every line counts as content."""
     known = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    texts, good = [], []
-    for quality in (0, 1):
-        chosen = known.where(F.col("quality") == quality).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs)
-        size = 0
-        for r in docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where("length(text) between 1 and 100000").orderBy(F.xxhash64("doc_id"), "doc_id").toLocalIterator():
-            size += len(r.text)
-            if size > max_bytes:
-                break
-            texts.append(r.text)
-            good.append(bool(quality))
+    texts, good = labelled_texts(docs.where("text != ''"), known, max_docs, max_bytes, max_chars)
     if len(set(good)) < 2:
         return Chain(np.tile([0.0, 1.0], (N_FEATURES, 1)), np.zeros((2, 2)))
     return train_chain(texts, good)

@@ -16,6 +16,7 @@ from mirrorlake.llm.decontamination import find_passages, hit_count, remove_pass
 from mirrorlake.llm.packing import default_tokenizer, pack
 from mirrorlake.llm.page_text import extract_text, read_blocks
 from mirrorlake.llm.repeats import remove_repeats
+from mirrorlake.llm.samples import labelled_texts
 from mirrorlake.llm.sharding import assign_shards
 from mirrorlake.llm.url_filter import judge_urls
 
@@ -130,6 +131,18 @@ def test_classifier_learns_and_reads_whole_texts(docs):
     assert held == {i: zlib.crc32(str(i).encode()) % 5 == 0 for i, _ in DOCS}
 
 
+def test_training_reads_documents_of_every_length(spark):
+    long = "".join(f"{i:07d} " for i in range(40_000))
+    docs = spark.createDataFrame([(1, "short"), (2, long), (3, long[:90_000]), (4, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(1, 5)], "doc_id long, quality int")
+    texts, qualities = labelled_texts(docs.where("text is not null"), labels, 10, 1 << 20, 100_000)
+    got = dict(zip(map(len, texts), zip(texts, qualities)))
+    assert got.pop(5) == ("short", 1) and got.pop(90_000) == (long[:90_000], 1)
+    [(text, quality)] = got.values()
+    assert quality == 0 and 99_000 < len(text) <= 100_000 and text[:3999] == long[:3999] and text[-3999:] == long[-3999:]
+    assert all(passage in long for passage in text.split("\n"))
+
+
 def test_chat_events_fold_render_and_read_back(spark):
     # Made-up turns, some with texts that look like marks.
     marks = ["<|turn|>", r"<\|end|>", r"\### Assistant: </turn> ok", "a$1\\", "", "😀<|"]
