@@ -208,6 +208,19 @@ def test_url_rules(spark):
     assert got == Counter(plain.url_verdict(u, rules) for u in urls)
 
 
+def test_stages_judge_documents_without_doc_id(spark, tmp_path):
+    import corpus_pipeline
+
+    other = prose(100)
+    rows = [(None, BASE), (None, changed(BASE, 1)), (7, changed(BASE, 1)), (None, other), (None, changed(other, 1)), (None, PASSAGE), (8, PASSAGE + " end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.one_of_each_group(spark, docs, "").collect()
+    assert sorted(str(r.doc_id) for r in kept) == ["7", "8", "None"] and {r.text for r in kept if r.doc_id is None} <= {rows[3][1], rows[4][1]}
+    spark.createDataFrame([(1, PASSAGE)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    clean = corpus_pipeline.without_benchmarks(spark, docs, str(tmp_path)).collect()
+    assert Counter(tuple(r) for r in clean) == Counter(rows[:5])
+
+
 def test_stages_keep_columns_and_clean_documents(spark, tmp_path):
     import corpus_pipeline
 
