@@ -21,6 +21,7 @@ from mirrorlake.llm.packing import default_tokenizer, pack
 from mirrorlake.llm.page_text import extract_text
 from mirrorlake.llm.repeats import remove_repeats
 from mirrorlake.llm.sharding import assign_shards
+from mirrorlake.llm.source_terms import source_divergence
 from mirrorlake.llm.tasks import map_batches
 from mirrorlake.llm.url_filter import judge_urls
 from mirrorlake.llm.words import slices
@@ -104,3 +105,8 @@ def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Whether each page's address is allowed by the site rules."""
     rules = spark.createDataFrame(SITE_RULES, "host string, path string, verdict string")
     return judge_urls(load(spark, tables, "pages"), rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def source_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """How far the word use of each source is from that of the others, and its favourite terms."""
+    return source_divergence(load(spark, tables, "documents"))

@@ -116,3 +116,34 @@ def turns_digest(turns):
 
 def crc(data):
     return zlib.crc32(data)
+
+
+def source_divergence(docs, min_docs=30, top=50):
+    """{(lang, source, part): [(item, value)]} by rank for (text, lang, source) rows."""
+    term = re.compile(rb"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
+    counts, in_docs, groups = {}, {}, set()
+    for text, lang, source in docs:
+        lang, source = lang or "", source or ""
+        groups.add((lang, source))
+        found = [lower(t).decode() for t in term.findall((text or "").encode())]
+        for t in found:
+            counts[lang, source, t] = counts.get((lang, source, t), 0) + 1
+        for t in set(found):
+            in_docs[lang, t] = in_docs.get((lang, t), 0) + 1
+    out = {}
+    for lang in {g[0] for g in groups}:
+        kept = sorted(t for (x, t), n in in_docs.items() if x == lang and n >= min_docs)
+        sources = sorted(s for x, s in groups if x == lang)
+        table = {s: [counts.get((lang, s, t), 0) for t in kept] for s in sources}
+        whole = [sum(c) for c in zip(*table.values())] if kept else []
+
+        def share(c):
+            return [1 + 10**9 * (n + 5) // (sum(c) + 5 * len(kept)) for n in c]
+
+        for s in sources:
+            mine = share(table[s])
+            pairs = [(o, sum(abs(a - b) for a, b in zip(mine, share(table[o])))) for o in sources if o != s]
+            terms = [(t, a - b) for t, a, b, n in zip(kept, mine, share(whole), table[s]) if n and a > b]
+            for part, rows, most in (("pair", pairs, None), ("term", terms, top)):
+                out[lang, s, part] = sorted(rows, key=lambda r: (-r[1], r[0].encode()))[:most]
+    return {k: v for k, v in out.items() if v}
