@@ -4,18 +4,11 @@ import tempfile
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+HERE = os.path.dirname(os.path.abspath(__file__))
+sys.path[:0] = [os.path.dirname(HERE), HERE]
 
 
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def table_dirs() -> list[str]:
-    """The small scales plus the copy with nulls, repeated rows and keys."""
-    root = data_root()
-    return [os.path.join(root, n) for n in ("sf0.001", "sf0.01", "odd") if os.path.isdir(os.path.join(root, n))]
+from table_folders import table_dirs
 
 
 @pytest.fixture(scope="session")

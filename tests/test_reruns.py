@@ -15,7 +15,7 @@ from mirrorlake.sinks.mirror import arrow_uri
 from mirrorlake.sources.bundles import list_members
 from mirrorlake.sources.tables import load
 
-from conftest import table_dirs
+from table_folders import table_dirs
 
 TABLES = table_dirs()[0]
 
