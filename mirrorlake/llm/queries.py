@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirrorlake.llm import byte_cnn, line_rules
@@ -20,6 +20,7 @@ from mirrorlake.llm.near_duplicates import near_duplicates
 from mirrorlake.llm.packing import default_tokenizer, pack
 from mirrorlake.llm.page_text import extract_text
 from mirrorlake.llm.repeats import remove_repeats
+from mirrorlake.llm.secrets import KINDS, find_secrets
 from mirrorlake.llm.sharding import assign_shards
 from mirrorlake.llm.source_terms import source_divergence
 from mirrorlake.llm.tasks import map_batches
@@ -110,3 +111,16 @@ def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
 def source_audit(spark: SparkSession, tables: str) -> DataFrame:
     """How far the word use of each source is from that of the others, and its favourite terms."""
     return source_divergence(load(spark, tables, "documents"))
+
+
+def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """Where each document holds secrets, and how many of the known kinds."""
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    found = find_secrets(load(spark, tables, "documents"))
+    kinds = F.col("spans.kind")
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in KINDS[:3]]
+    known = listed(F.filter("spans", lambda s: s["kind"] != "random"))
+    return found.select("doc_id", *counts, F.sha2(known.cast("binary"), 256).alias("base_sha256"), listed("spans").alias("spans"))
