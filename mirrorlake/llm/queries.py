@@ -24,6 +24,7 @@ from mirrorlake.llm.secrets import KINDS, find_secrets
 from mirrorlake.llm.sharding import assign_shards
 from mirrorlake.llm.source_terms import source_divergence
 from mirrorlake.llm.tasks import map_batches
+from mirrorlake.llm.token_alignment import default_tokenizers, link_counts
 from mirrorlake.llm.url_filter import judge_urls
 from mirrorlake.llm.words import slices
 from mirrorlake.sources.tables import load
@@ -124,3 +125,8 @@ def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in KINDS[:3]]
     known = listed(F.filter("spans", lambda s: s["kind"] != "random"))
     return found.select("doc_id", *counts, F.sha2(known.cast("binary"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def aligned_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """How the tokens of two tokenizers cover each document, and how usual that is."""
+    return link_counts(load(spark, tables, "documents"), *default_tokenizers())

@@ -147,3 +147,35 @@ def source_divergence(docs, min_docs=30, top=50):
             for part, rows, most in (("pair", pairs, None), ("term", terms, top)):
                 out[lang, s, part] = sorted(rows, key=lambda r: (-r[1], r[0].encode()))[:most]
     return {k: v for k, v in out.items() if v}
+
+
+def token_links(docs, bpe_file, piece_file):
+    """Rows of counts and a digest for (doc_id, text) rows, from whole texts."""
+    from sentencepiece import SentencePieceProcessor
+    from tokenizers import Tokenizer
+
+    one, two = Tokenizer.from_file(bpe_file), SentencePieceProcessor(model_file=piece_file)
+    one.encode_special_tokens = True
+    rows, in_docs = [], {}
+    for doc, text in docs:
+        text = text or ""
+        a = one.encode(" " + text, add_special_tokens=False) if text else None
+        b = two.encode(text) if text else []
+        pieces = [two.id_to_piece(i) for i in b]
+        b_bytes = [bytes([int(p[3:5], 16)]) if re.fullmatch("<0x[0-9A-F]{2}>", p) else p.replace("▁", " ").encode() for p in pieces]
+        if not text or b"".join(b_bytes) != (" " + text).encode():
+            rows.append((doc, 0, 0, 0, [], ""))
+            continue
+        sizes = [len(t) for t in a.tokens]  # one printable character for each byte
+        ends = [[sum(s[: i + 1]) for i in range(len(s))] for s in (sizes, [len(x) for x in b_bytes])]
+        cuts = sorted(set(ends[0]) & set(ends[1]))
+        spans = [[(e - n, e, i) for e, n, i in zip(x, s, ids)] for x, s, ids in zip(ends, (sizes, map(len, b_bytes)), (a.ids, b))]
+        groups = ";".join("|".join(",".join(str(i) for s, e, i in side if lo <= s and e <= hi) for side in spans) for lo, hi in zip([0, *cuts], cuts))
+        links = [(i, j) for s, e, i in spans[0] for x, y, j in spans[1] if s < y and x < e]
+        for p in set(links):
+            in_docs[p] = in_docs.get(p, 0) + 1
+        rows.append((doc, len(a.ids), len(b), len(cuts), links, sha256(groups.encode()).hexdigest()))
+    most = {}
+    for (i, _), n in in_docs.items():
+        most[i] = max(n, most.get(i, 0))
+    return [(d, x, y, g, len(k), sum(in_docs[p] == most[p[0]] for p in k), sum(in_docs[p] for p in k), h) for d, x, y, g, k, h in rows]
