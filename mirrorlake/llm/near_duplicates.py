@@ -39,6 +39,8 @@ PERCENT = 80
 #: Shingles that go last in the order: at most so many, the most frequent.
 COMMON = 1 << 18
 _COUNTED_TOGETHER = 1 << 22
+#: Bytes of text that are cut into shingles at a time.
+_SLICE = 1 << 20
 #: Points of a small region, at most.
 SMALL = 32
 #: Documents of a ring that are compared at a time with as many others.
@@ -76,7 +78,7 @@ def _digests(hashes: np.ndarray, owner: np.ndarray, texts: int) -> np.ndarray:
 
 def _points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The set digest of every document."""
-    for b in slices(batches):
+    for b in slices(batches, limit=_SLICE):
         hashes, owner, sizes = shingle_sets(b.column("text"))
         yield batch(doc_id=b.column("doc_id"), key=b.column("key"), point=signed(_digests(hashes, owner, b.num_rows)), n_shingles=sizes.astype(np.int64))
 
@@ -84,18 +86,23 @@ def _points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Shingles that occur three times or more among some thousand documents."""
     held, n = [], 0
-    for b in slices(batches):
+    for b in slices(batches, limit=_SLICE):
         held.append(shingle_sets(b.column("text"))[0])
         n += len(held[-1])
         if n >= _COUNTED_TOGETHER:
             yield _frequent(held)
-            held, n = [], 0
+            n = 0
     if n:
         yield _frequent(held)
 
 
 def _frequent(held: list[np.ndarray]) -> pa.RecordBatch:
-    h, n = np.unique(np.concatenate(held), return_counts=True)
+    """Counts of the held shingles, which are let go."""
+    together = np.concatenate(held)
+    held.clear()
+    together.sort()
+    first = np.flatnonzero(np.append(True, together[1:] != together[:-1])[: len(together)])
+    h, n = together[first], np.diff(first, append=len(together))
     return batch(h=signed(h[n > 2]), n=n[n > 2].astype(np.int64))
 
 
@@ -114,7 +121,7 @@ def _first_shingles(texts: DataFrame, percent: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, counts = common.value
-        for b in slices(batches):
+        for b in slices(batches, limit=_SLICE):
             hashes, owner, sizes = shingle_sets(b.column("text"))
             points = _digests(hashes, owner, b.num_rows)
             rarity = np.zeros(len(hashes), np.int64)
@@ -158,7 +165,7 @@ def _regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sizes of the intersection and union of two texts' sets."""
-    for b in slices(slices(batches, "a_text"), "b_text"):
+    for b in slices(slices(batches, "a_text", _SLICE), "b_text", _SLICE):
         one, whose, n = shingle_sets(b.column("a_text"))
         two, of, m = shingle_sets(b.column("b_text"))
         keys, rows = np.concatenate([one, two]), np.concatenate([whose, of])
@@ -169,15 +176,15 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many shingles of each text have each of COUNTERS short hashes. Sets
+    """How many shingles of each text have each of COUNTERS short hashes, by key. Sets
     with a count that takes more than a byte get no sketch."""
-    for b in slices(batches):
+    for b in slices(batches, limit=_SLICE):
         hashes, owner, _ = shingle_sets(b.column("text"))
         at = owner * COUNTERS + (hashes % np.uint64(COUNTERS)).astype(np.int64)
         counts = np.bincount(at, minlength=b.num_rows * COUNTERS).reshape(-1, COUNTERS)
         fits = counts.max(axis=1, initial=0) < 256
         sketch = [c.tobytes() if f else None for c, f in zip(counts.astype(np.uint8), fits, strict=True)]
-        yield batch(point=b.column("point"), sketch=pa.array(sketch, pa.binary()))
+        yield batch(key=b.column("key"), sketch=pa.array(sketch, pa.binary()))
 
 
 def _maybe_close(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
@@ -290,24 +297,33 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     later = of_like_size(later.select(F.col("point").alias("a"), "b"))
     members = cut_lineage(regions.join(large, "h", "left_semi").select("point", "pivot").distinct(), "members")
 
-    # One text stands for all documents with its set.
-    needed = first.unionByName(later).select(F.explode(F.array("a", "b")).alias("point")).unionByName(members.select("point")).distinct()
-    stands = cut_lineage(stands.join(needed, "point", "left_semi"), "stands")
-    blocks = filter_size(stands.count())
-    wanted = possible(docs.select("key", "text"), "key", bloom_filter(stands, "key", blocks), blocks)
-    texts = cut_lineage(wanted.join(stands, "key").select("point", "text"), "texts", compression="zstd")
+    # One document stands for all with its set. Its sketch tells which pairs can be
+    # close, and only their texts leave the documents' own tasks.
+    rows = docs.select("key", "text")
+
+    def standing_for(points: DataFrame) -> tuple[DataFrame, DataFrame]:
+        chosen = cut_lineage(stands.join(points.distinct(), "point", "left_semi").select("key", "point"), "stands")
+        blocks = filter_size(chosen.count())
+        return chosen, possible(rows, "key", bloom_filter(chosen, "key", blocks), blocks)
+
+    ends = F.explode(F.array("a", "b")).alias("point")
+    chosen, wanted = standing_for(first.unionByName(later).select(ends))
+    sketches = map_batches(wanted, _sketches, "key struct<id:long,hash:long>, sketch binary").join(chosen, "key")
+    sketches = cut_lineage(sketches.select("point", "sketch").dropDuplicates(["point"]), "sketches")
+    first, later = _maybe_close(first, sketches, percent), _maybe_close(later, sketches, percent)
+    chosen, wanted = standing_for(first.unionByName(later).select(ends).unionByName(members.select("point")))
+    texts = cut_lineage(wanted.join(chosen, "key").select("point", "text"), "texts", compression="zstd")
 
     # First every point against the pivot of its regions.
     close = F.col("shared") * 100 >= F.col("total") * percent
-    sketches = cut_lineage(map_batches(texts, _sketches, "point long, sketch binary"), "sketches")
-    links = _distances(_maybe_close(first, sketches, percent), texts).where(close).select("a", "b")
+    links = _distances(first, texts).where(close).select("a", "b")
 
     # Then the others of small regions, unless they are in one group by now.
     groups = components(links)
     for c in ("a", "b"):
         later = later.join(groups.select(F.col("node").alias(c), F.col("root").alias(f"{c}_root")), c, "left")
     later = later.where("not coalesce(a_root = b_root, false)").select("a", "b").join(first, ["a", "b"], "left_anti")
-    more = _distances(_maybe_close(later, sketches, percent), texts).where(close).select("a", "b")
+    more = _distances(later, texts).where(close).select("a", "b")
 
     # Large regions are joined if they share a pivot or point, and measured from a centre.
     joined = components(members.select(F.col("pivot").alias("a"), F.col("point").alias("b")))
