@@ -49,12 +49,17 @@ _SELF_CLOSED = re.compile(r"""(?:^|[\s"'])/\Z""")
 _RAW = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.I) for tag in ("script", "style", "textarea", "title")}
 #: Elements that are left out with all they hold, if they are closed.
 _LEFT_OUT = {tag: re.compile(rf"<(/?){tag}(?=[\s/>]){_ATTRIBUTES}>", re.I) for tag in ("noscript", "template", "svg", "iframe", "select", "button", "object")}
+#: Browsers nest elements no deeper; those further in count as lying at this depth.
+MAX_DEPTH = 512
+_CLASSES = re.compile(r"""(?<![\w-])(?:class|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ARTICLE = frozenset(("article", "main"))
 #: Elements that hold a page's main text, so nothing around them is an aside.
 _WHOLE = frozenset(("html", "body", "main"))
+#: Elements that can hold an aside inside an article, told by a whole class name.
+_BOXES = frozenset("div section ul ol dl table details figure".split())
 #: Elements, and words in their class, id or role, that hold no main text.
 _ASIDE_TAGS = frozenset("head nav footer aside form dialog menu".split())
 _ASIDE_NAMES = frozenset(
@@ -67,11 +72,13 @@ _ASIDE_NAMES = frozenset(
 def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in _ASIDE_TAGS or tag == "header" and not in_article:
         return True
+    if in_article:  # where headings and paragraphs are often named after what they say
+        return tag in _BOXES and any(name in _ASIDE_NAMES for m in _CLASSES.findall(attributes) for x in m for name in x.lower().split())
     named = _NAMES.findall(attributes) if "=" in attributes else ()
     if not named:
         return False
     words = set(re.split(r"[^a-z0-9]+", " ".join(x for m in named for x in m).lower()))
-    return bool(words & _ASIDE_NAMES) or "header" in words and not in_article
+    return bool(words & _ASIDE_NAMES) or "header" in words
 
 
 def _ends(page: str, tag: str) -> dict[int, int]:
@@ -147,9 +154,10 @@ def read_blocks(page: str) -> tuple[list[tuple[str, str, str]], Counter]:
             articles.append(asides)
         elif _is_aside(tag, attributes, article is not None):
             end_block()
-            n_asides += 1
-            asides = (*asides, n_asides)
-        place = f"{place}/{tag}" if tag not in _INLINE else place
+            if not asides or len(open_tags) <= MAX_DEPTH:
+                n_asides += 1
+                asides = (*asides, n_asides)
+        place = f"{place}/{tag}" if tag not in _INLINE and len(open_tags) <= MAX_DEPTH else place
         elements[place] += 1
         open_tags.append((tag, place, asides, len(articles) - 1 if tag == "article" else article or 0 if tag == "main" else article))
     text.append(page[at:])
@@ -216,6 +224,9 @@ def extract_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
     pages named text is replaced.
     """
     pages = pages.drop("text")
+    own, kept = pages.columns, ("url", "html")
+    # Own columns get names that clash with none of those used here.
+    pages = pages.toDF(*(c if c in kept else f"own {i}" for i, c in enumerate(own)))
     hosted = pages.withColumn("_host", url_host("url"))
     templates = cut_lineage(deduce_templates(hosted.select(F.col("_host").alias("host"), "html"), min_pages), "templates")
 
@@ -226,4 +237,4 @@ def extract_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*b.columns[:-1], pa.array(texts, pa.string())], [*b.schema.names[:-1], "text"])
 
     joined = hosted.join(templates.select(F.col("host").alias("_host"), F.col("fixed").alias("_fixed")), "_host", "left").select(*pages.columns, "_fixed")
-    return map_batches(joined, run, StructType([*pages.schema.fields, StructField("text", StringType())]))
+    return map_batches(joined, run, StructType([*pages.schema.fields, StructField("text", StringType())])).toDF(*own, "text")
