@@ -10,7 +10,6 @@ number for each partition is gathered.
 
 from __future__ import annotations
 
-import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
@@ -21,20 +20,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mirrorlake.llm.byte_bpe import load_bpe
 from mirrorlake.llm.tasks import batch, map_batches
 from mirrorlake.llm.words import slices
 from mirrorlake.session import cut_lineage
 
-#: How byte-level BPE cuts a text before merging, when the file names no other pattern.
-SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _CACHED_PIECES = 400_000
-
-
-def _byte_symbols() -> dict[str, int]:
-    """The printable character that stands for each byte in a byte-level vocabulary."""
-    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    hidden = [b for b in range(256) if b not in set(shown)]
-    return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
+#: Longer pieces are rare and would fill the memory of a task.
+_CACHED_CHARS = 100
 
 
 class _Pieces(dict):
@@ -51,7 +44,9 @@ class _Pieces(dict):
         if len(self) >= _CACHED_PIECES:
             self.clear()
         alone = not piece or piece[0].isspace() or piece[-1].isspace()
-        self[piece] = out = None if alone else self.encode(" " + piece)
+        out = None if alone else self.encode(" " + piece)
+        if len(piece) <= _CACHED_CHARS:
+            self[piece] = out
         return out
 
 
@@ -59,16 +54,10 @@ class _Pieces(dict):
 def _encoder(definition: str):
     """A function from text to token bytes, from the JSON of a byte-level BPE
     tokenizer whose ids follow its merge order."""
-    import tiktoken
-
-    spec = json.loads(definition)
-    special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
-    symbols = _byte_symbols()
-    ranks = {bytes(symbols[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
-    coder = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+    coder = load_bpe(definition)
 
     def plain(text: str) -> bytes:
-        return np.asarray(coder.encode(text, allowed_special="all"), np.uint32).tobytes()
+        return np.asarray(coder.encode(text), np.uint32).tobytes()
 
     pieces = _Pieces(plain)
 
