@@ -146,6 +146,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     Columns of docs named n_words or n_removed are replaced.
     """
     docs = docs.drop("n_words", "n_removed")
+    own, kept = docs.columns, ("doc_id", "text")
+    # Own columns get names that clash with none of those used here.
+    docs = docs.toDF(*(c if c in kept else f"own {i}" for i, c in enumerate(own)))
     key = ["_id", "_text"]
     texts = docs.withColumns({"_id": F.expr("coalesce(cast(doc_id as long), -9223372036854775808)"), "_text": F.hash("text")})
     places = "_id long, _text int, at int"
@@ -160,4 +163,4 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         copies.withColumn("removed", F.array(F.lit(WHOLE))))
     joined = texts.join(later, key, "left").select(*docs.columns, "removed")
     out = StructType([*docs.schema.fields, StructField("n_words", LongType()), StructField("n_removed", LongType())])
-    return map_batches(joined, _cut, out)
+    return map_batches(joined, _cut, out).toDF(*own, "n_words", "n_removed")
