@@ -228,7 +228,7 @@ def _corrections(languages):
         for lang, moved in sums.items():
             names = languages.value[lang].sources
             for s, name in enumerate(names):
-                yield batch(lang=[lang] * len(names), source=[name] * len(names), item=names, value=moved[s])
+                yield batch(lang=pa.repeat(lang, len(names)), source=pa.repeat(name, len(names)), item=names, value=moved[s])
 
     return run
 
@@ -242,7 +242,7 @@ def _favourites(languages):
             np.add.at(used, row, n)
             ahead = shares(n, known.totals[source], known.terms) - shares(used, known.totals.sum(), known.terms)[row]
             keep = np.flatnonzero((ahead > 0) & (n > 0))
-            yield batch(lang=[lang] * len(keep), source=[known.sources[s] for s in source[keep]], item=terms.take(pa.array(row[keep])), value=ahead[keep])
+            yield batch(lang=pa.repeat(lang, len(keep)), source=pa.array([known.sources[s] for s in source[keep]], pa.string()), item=terms.take(pa.array(row[keep])), value=ahead[keep])
 
     return run
 
