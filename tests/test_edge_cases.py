@@ -268,13 +268,21 @@ def test_manifest_writer_replaces_even_when_empty(spark, tmp_path):
                                   "manifest string, url string")
     sizes = {r.manifest: (r.urls, r.bytes) for r in write_manifests(first, out, "0001").collect()}
     assert sizes == {"m$*X.txt": (2, 24), "k.txt": (1, 12)}
-    assert sorted(os.listdir(os.path.join(out, "urls"))) == ["k.txt", "m$*X.txt"]
-    assert (tmp_path / "manifests/urls/m$*X.txt").read_text() == "https://h/a\nhttps://h/b\n"
+    assert sorted(os.listdir(os.path.join(out, "urls"))) == ["k.txt", "m$%2AX.txt"]
+    assert (tmp_path / "manifests/urls/m$%2AX.txt").read_text() == "https://h/a\nhttps://h/b\n"
     second = spark.createDataFrame([("m$*X.txt", None)], "manifest string, url string")
     write_manifests(second, out, "0002")
     got = {(r.manifest, r.url) for r in read_published(spark, out).collect()}
     assert got == {("k.txt", "https://h/c")}
-    assert (tmp_path / "manifests/urls/m$*X.txt").read_text() == ""
+    assert (tmp_path / "manifests/urls/m$%2AX.txt").read_text() == ""
+
+
+def test_manifest_names_survive_the_disk(spark, tmp_path):
+    names = ["_data_x$*[!a]?.txt", ".hidden$a/b*.txt", "plain$100%25.txt", "a+b c$é.txt", "data$..txt"]
+    rows = spark.createDataFrame([(n, f"https://h/{i}") for i, n in enumerate(names)], "manifest string, url string")
+    assert write_manifests(rows, str(tmp_path), "0001").count() == len(names)
+    got = {r.manifest: r.url for r in read_published(spark, str(tmp_path)).collect()}
+    assert got == {n: f"https://h/{i}" for i, n in enumerate(names)}
 
 
 def test_manifest_dir_reads_glob_names_once(spark, tmp_path):
