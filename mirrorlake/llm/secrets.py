@@ -108,12 +108,18 @@ def randomness(token: Column) -> Column:
         spread = (expected - 1) * (expected - 2) / (n - 1)
         changes = F.when(spread > 0, F.abs(runs - expected) / F.sqrt(spread)).otherwise(0.0)
 
+        # Sums over all characters and all neighbours, each in one pass however long the token is.
         values = F.transform(F.filter(F.split(parts, ""), lambda c: c != ""), lambda c: c.cast("double"))
-        mean = F.aggregate(values, F.lit(0.0), lambda a, x: a + x) / n
-        off = F.transform(values, lambda x: x - mean)
-        power = F.aggregate(off, F.lit(0.0), lambda a, x: a + x * x)
-        with_next = F.zip_with(F.slice(off, F.lit(1), F.size(off) - 1), F.slice(off, F.lit(2), F.size(off) - 1), lambda x, y: x * y)
-        serial = F.when(power > 0, F.abs(F.aggregate(with_next, F.lit(0.0), lambda a, x: a + x) / power * F.sqrt(n) + 1 / F.sqrt(n))).otherwise(0.0)
+
+        def total(numbers: Column) -> Column:
+            return F.aggregate(numbers, F.lit(0.0), lambda a, x: a + x)
+
+        mean = total(values) / n
+        power = total(F.transform(values, lambda x: x * x)) - n * mean * mean
+        with_next = total(F.zip_with(F.slice(values, F.lit(1), F.size(values) - 1), F.slice(values, F.lit(2), F.size(values) - 1), lambda x, y: x * y))
+        ends = F.element_at(values, 1) + F.element_at(values, -1)
+        together = with_next - mean * (2 * n * mean - ends) + (n - 1) * mean * mean
+        serial = F.when(power > 1e-6, F.abs(together / power * F.sqrt(n) + 1 / F.sqrt(n))).otherwise(0.0)
 
         chances = [F.when(uneven > 0, _upper_tail(F.greatest(uneven, F.lit(0.0)))).otherwise(1.0), 2 * _upper_tail(changes), 2 * _upper_tail(serial)]
         plain = F.length(F.regexp_replace(token, "[0-9]+", ""))
