@@ -13,7 +13,7 @@ their document's label; single wrong ones are outvoted.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 import numpy as np
 import pyarrow as pa
@@ -144,12 +144,23 @@ class Chain:
         return np.array(out)
 
 
+def _lines_of(texts: list[str]) -> Lines:
+    """The lines of many texts, read some at a time to save memory."""
+    parts, first = [], 0
+    for b in slices([pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])], limit=1 << 20):
+        words = split_words(b.column("text"))
+        lines = split_lines(words.data, words)
+        lines.owner = lines.owner + first
+        parts.append(lines)
+        first += b.num_rows
+    return Lines(*(np.concatenate([getattr(p, f.name) for p in parts]) for f in fields(Lines))) if parts else split_lines(np.zeros(0, np.uint8), split_words(pa.array([], pa.string())))
+
+
 def train_chain(texts: list[str], good: list[bool], epochs: int = 60) -> Chain:
     """Fit by gradient ascent on the likelihood of the line labels; forward and
     backward sums run over all texts at once, a line at a time. Lines weigh as
     much as they are long, and both labels the same in all."""
-    words = split_words(pa.array(texts, pa.string()))
-    lines = split_lines(words.data, words)
+    lines = _lines_of(texts)
     emit, step = np.zeros((N_FEATURES, 2)), np.zeros((2, 2))
     if not len(lines.owner):
         return Chain(emit, step)
