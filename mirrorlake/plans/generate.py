@@ -8,6 +8,8 @@ others.
 
 from __future__ import annotations
 
+import datetime as dt
+import os
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -15,8 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mirrorlake.operators import jobs as J
+from mirrorlake.operators.catalog import catalog_snapshot
+from mirrorlake.operators.listing import walked_objects
 from mirrorlake.plans.listing import ListingRun
 from mirrorlake.session import cut_lineage
+from mirrorlake.sinks.manifests import write_manifests
 
 
 @dataclass
@@ -65,7 +70,18 @@ class ManifestGeneration:
     def manifests(self) -> DataFrame:
         """manifest, url for every publishing job; a job without urls gives one
         row with a null url so that its (empty) manifest is not lost."""
-        pub_urls = self.urls.join(self.published, "manifest", "left_semi").select("manifest", "url")
+        return self._manifests_of(self.urls)
+
+    def manifests_before(self, moment: dt.datetime) -> DataFrame:
+        """`manifests` without the archives last modified at or after `moment`,
+        so that a run for an earlier date names what that date had."""
+        objects = catalog_snapshot(walked_objects(self.listing.pages, self.listing.steps, self.listing.outcomes))
+        later = objects.where(F.col("last_modified") >= F.lit(moment).cast("timestamp_ntz")).select(
+            F.concat(F.lit(self.base_url), "key").alias("url"))
+        return self._manifests_of(self.urls.join(later, "url", "left_anti"))
+
+    def _manifests_of(self, urls: DataFrame) -> DataFrame:
+        pub_urls = urls.join(self.published, "manifest", "left_semi").select("manifest", "url")
         empty = self.published.join(pub_urls.select("manifest").distinct(), "manifest", "left_anti").select(
             "manifest", F.lit(None).cast("string").alias("url"))
         return pub_urls.unionByName(empty)
@@ -85,3 +101,15 @@ class ManifestGeneration:
         prefixes = self.expanded.join(self.valid, ["pattern", "symbol_glob"]).select("manifest", "prefix")
         owned = roots.unionByName(prefixes).distinct()
         return fails.join(owned, "prefix")
+
+
+def publish(g: ManifestGeneration, out: str, run_id: str, manifests: DataFrame | None = None) -> DataFrame:
+    """Write the manifests of every publishing job (`manifests` instead of all
+    its urls, if given), the failure log of the listing stage, the per-job
+    counts and the rejected jobs. Returns manifest, urls, bytes."""
+    state = os.path.join(out, "state")
+    written = write_manifests(g.manifests if manifests is None else manifests, os.path.join(out, "manifests"), run_id)
+    fails = g.failed_requests().select(F.lit(run_id).alias("run_id"), "stage", "manifest", "url", "attempts", "last_status")
+    for name, rows in (("listing_failure_log", fails), ("run_counts", g.counts), ("rejected_jobs", g.validated.where(~F.col("valid")))):
+        rows.withColumn("run_id", F.lit(run_id)).write.mode("append").partitionBy("run_id").parquet(os.path.join(state, name))
+    return written

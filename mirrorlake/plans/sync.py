@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from mirrorlake.functions.text import mirror_path, path_escapes_root
 from mirrorlake.operators.fetch import MAX_ATTEMPTS, fetch_urls
 from mirrorlake.operators.mirror import scan_mirror
-from mirrorlake.session import cut_lineage
+from mirrorlake.session import cut_lineage, path_exists
 from mirrorlake.sinks.mirror import HttpFetcher, write_bodies
 
 SYNC_COLUMNS = ["manifest", "url", "path", "action", "attempts", "bytes"]
@@ -155,3 +155,14 @@ def requests_after(prior: DataFrame | None, run: SyncRun) -> DataFrame:
         return made.select("url", F.col("n").cast("int").alias("prior"))
     return (prior.select("url", F.col("prior").alias("n")).unionByName(made)
             .groupBy("url").agg(F.sum("n").cast("int").alias("prior")))
+
+
+def recorded_progress(spark: SparkSession, mirror_files: DataFrame, state_dir: str) -> tuple[DataFrame, DataFrame | None]:
+    """What all runs recorded in `state_dir` left behind: the mirror's paths, and
+    the requests made per URL (url, prior; None before the first run)."""
+    folder = os.path.join(state_dir, "paths")
+    if not path_exists(spark, folder):
+        return mirror_files.select("path"), None
+    done = spark.read.schema("path string, url string, ok boolean, written boolean, attempts int").parquet(folder)
+    held = mirror_files.select("path").unionByName(done.where("ok and written").select("path"))
+    return held, done.groupBy("url").agg(F.sum("attempts").cast("int").alias("prior"))

@@ -27,7 +27,7 @@ from mirrorlake.operators import transfers as T
 from mirrorlake.operators.fetch import fetch_urls as fetch_table
 from mirrorlake.operators.fetch import retry_profile as retry_table
 from mirrorlake.plans import sync as S
-from mirrorlake.plans.generate import ManifestGeneration
+from mirrorlake.plans.generate import ManifestGeneration, publish
 from mirrorlake.plans.listing import ListingRun
 from mirrorlake.session import cut_lineage, work_dir
 from mirrorlake.sources.manifests import manifest_files, manifest_rows
@@ -476,22 +476,6 @@ def sync_until_complete(spark: SparkSession, d: str) -> DataFrame:
     return loop(spark, _urls(spark, d), load(spark, d, "mirror_files"), load(spark, d, "fetch_responses"), out)
 
 
-def _publish(spark: SparkSession, g: ManifestGeneration, out: str, run_id: str) -> DataFrame:
-    """Write the manifests of every publishing job, the failure log of the
-    listing stage, the per-job counts and the rejected jobs."""
-    from mirrorlake.sinks.manifests import write_manifests
-
-    state = os.path.join(out, "state")
-    written = write_manifests(g.manifests, os.path.join(out, "manifests"), run_id)
-    fails = g.failed_requests().select(F.lit(run_id).alias("run_id"), "stage", "manifest", "url", "attempts", "last_status")
-    fails.write.mode("append").partitionBy("run_id").parquet(os.path.join(state, "listing_failure_log"))
-    g.counts.withColumn("run_id", F.lit(run_id)).write.mode("append").partitionBy("run_id").parquet(
-        os.path.join(state, "run_counts"))
-    g.validated.where(~F.col("valid")).withColumn("run_id", F.lit(run_id)).write.mode("append").partitionBy(
-        "run_id").parquet(os.path.join(state, "rejected_jobs"))
-    return written
-
-
 def generate_manifest(spark: SparkSession, d: str, pattern: str = DEFAULT_PATTERN,
                       glob: str = DEFAULT_GLOB) -> DataFrame:
     """Run one listing job end to end and publish its manifest when every
@@ -499,7 +483,7 @@ def generate_manifest(spark: SparkSession, d: str, pattern: str = DEFAULT_PATTER
     jobs = spark.createDataFrame([(pattern, glob)], "pattern string, symbol_glob string")
     g = _generation(spark, d, jobs, check_collisions=False)
     out = work_dir(spark, "generate_manifest")
-    _publish(spark, g, out, S.new_run_id())
+    publish(g, out, S.new_run_id())
     from mirrorlake.sinks.manifests import read_published
 
     return read_published(spark, os.path.join(out, "manifests"))
@@ -510,14 +494,14 @@ def generate_manifests(spark: SparkSession, d: str, out: str | None = None) -> D
     completely (a null url marks an empty one) and record the rest."""
     g = _generation(spark, d)
     out = out or work_dir(spark, "generate_manifests")
-    _publish(spark, g, out, S.new_run_id())
+    publish(g, out, S.new_run_id())
     return g.manifests
 
 
 def write_manifests(spark: SparkSession, d: str, out: str | None = None) -> DataFrame:
     """Write one URL manifest per publishing job and report what each holds."""
     g = _generation(spark, d)
-    return _publish(spark, g, out or work_dir(spark, "write_manifests"), S.new_run_id())
+    return publish(g, out or work_dir(spark, "write_manifests"), S.new_run_id())
 
 
 def catalog_to_mirror(spark: SparkSession, d: str) -> DataFrame:
@@ -527,7 +511,7 @@ def catalog_to_mirror(spark: SparkSession, d: str) -> DataFrame:
 
     g = _generation(spark, d)
     out = work_dir(spark, "catalog_to_mirror")
-    _publish(spark, g, out, S.new_run_id())
+    publish(g, out, S.new_run_id())
     urls = read_published(spark, os.path.join(out, "manifests"))
     run = S.sync_manifests(spark, urls, load(spark, d, "mirror_files"), os.path.join(out, "mirror"),
                            os.path.join(out, "state"), responses=load(spark, d, "fetch_responses"))
@@ -550,7 +534,7 @@ def bundle_manifests(spark: SparkSession, d: str, run_date: dt.date | None = Non
 
     g = _generation(spark, d)
     out = work_dir(spark, "bundle_manifests")
-    _publish(spark, g, out, S.new_run_id())
+    publish(g, out, S.new_run_id())
     rows = g.manifests.select(F.col("manifest").alias("member"), F.col("url").alias("line_no"),
                               F.col("url").alias("line"))
     packed = write_bundle(rows, os.path.join(out, "bundles"), run_date or today())
