@@ -28,6 +28,8 @@ CHUNK = 1024
 #: Training reads so many documents of each label at most, and so many bytes of their texts.
 TRAINING_DOCS = 1500
 TRAINING_BYTES = 2 << 20
+#: Passes over the training texts, and the least number of steps they take together.
+EPOCHS, MIN_STEPS = 12, 180
 #: Longer documents are trained on in passages of so many characters together.
 TRAINING_CHARS = 100_000
 _TOGETHER = 64
@@ -102,16 +104,19 @@ def probabilities(net: Network, texts: pa.Array) -> np.ndarray:
     return _sigmoid(np.maximum.reduceat(features, first) @ net.out[:-1] + net.out[-1]).astype(float)
 
 
-def train(texts: list[str], labels: list[int], epochs: int = 12, rate: float = 0.01, seed: int = 7) -> Network:
-    """Adam on the log loss, both labels weighted alike."""
+def train(texts: list[str], labels: list[int], rate: float = 0.01, seed: int = 7) -> Network:
+    """Adam on the log loss, both labels weighted alike. Few texts are passed over
+    more often than `EPOCHS` times, until there were `MIN_STEPS` steps."""
     net, r = new_network(seed), np.random.default_rng(seed)
     y = np.asarray(labels, np.float32)
     weight = np.where(y == 1, 0.5 / max(1, y.sum()), 0.5 / max(1, (1 - y).sum())) * len(y)
     chunks, owner = cut_chunks(*text_bytes(pa.array(texts, pa.string())))
     first = np.searchsorted(owner, np.arange(len(y) + 1))
     means, squares, step = [np.zeros_like(p) for p in net.parts()], [np.zeros_like(p) for p in net.parts()], 0
+    groups = max(1, len(y) // 32)
+    epochs = max(EPOCHS, -(-MIN_STEPS // groups))
     for epoch in range(epochs):
-        for rows in np.array_split(r.permutation(len(y)), max(1, len(y) // 32)):
+        for rows in np.array_split(r.permutation(len(y)), groups):
             mine = np.concatenate([np.arange(first[i], first[i + 1]) for i in rows])
             starts = np.cumsum([0, *(first[rows + 1] - first[rows])[:-1]])
             seen = chunks[mine]

@@ -19,6 +19,7 @@ from mirrorlake.llm.repeats import remove_repeats
 from mirrorlake.llm.samples import labelled_texts
 from mirrorlake.llm.sharding import assign_shards
 from mirrorlake.llm.url_filter import judge_urls
+from mirrorlake.sources.tables import load
 
 R = random.Random(5)
 VOCABULARY = [f"{a}{b}" for a in ("ka", "Mo", "té", "ri", "Zu", "x-") for b in ("lo", "na", "si", "", "pö")]
@@ -131,6 +132,15 @@ def test_classifier_learns_and_reads_whole_texts(docs):
     assert held == {i: zlib.crc32(str(i).encode()) % 5 == 0 for i, _ in DOCS}
 
 
+def test_few_labels_are_enough_to_rank_held_out_documents(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    docs, labels = (load(spark, folder, name) for name in ("documents", "labels"))
+    known = labels.where("quality in (0, 1)").where(byte_cnn.is_held_out("doc_id"))
+    rows = byte_cnn.score(docs, byte_cnn.learn(docs, labels)).join(known, "doc_id").select("quality", "score").collect()
+    good, bad = ([r.score for r in rows if r.quality == q] for q in (1, 0))
+    assert sum(g > b for g in good for b in bad) >= 0.9 * len(good) * len(bad) > 0
+
+
 def test_training_reads_documents_of_every_length(spark):
     long = "".join(f"{i:07d} " for i in range(40_000))
     docs = spark.createDataFrame([(1, "short"), (2, long), (3, long[:90_000]), (4, None)], "doc_id long, text string")
