@@ -43,13 +43,21 @@ DEFAULT_PATTERN = "data/spot/daily/bars/SYMBOL/1m/"
 DEFAULT_GLOB = "*ZUSD"
 
 
+def _one_job(spark: SparkSession, d: str, pattern: str, glob: str) -> ManifestGeneration:
+    """The generation of a single job. It reads only pages below the job's
+    listing root, and the scan filters them before they are parsed."""
+    jobs = spark.createDataFrame([(pattern, glob)], "pattern string, symbol_glob string")
+    below = F.col("prefix").startswith(pattern.partition("SYMBOL")[0])
+    listing = ListingRun(load(spark, d, "landing_pages").where(below), load(spark, d, "listing_pages").where(below))
+    return ManifestGeneration(jobs, listing, BASE_URL, check_collisions=False)
+
+
 def _listing(spark: SparkSession, d: str) -> ListingRun:
     return ListingRun(load(spark, d, "landing_pages"), load(spark, d, "listing_pages"))
 
 
-def _generation(spark: SparkSession, d: str, jobs: DataFrame | None = None, check_collisions: bool = True):
-    jobs = jobs if jobs is not None else load(spark, d, "catalog_jobs")
-    return ManifestGeneration(jobs, _listing(spark, d), BASE_URL, check_collisions)
+def _generation(spark: SparkSession, d: str) -> ManifestGeneration:
+    return ManifestGeneration(load(spark, d, "catalog_jobs"), _listing(spark, d), BASE_URL)
 
 
 def _catalog(spark: SparkSession, d: str) -> DataFrame:
@@ -480,8 +488,7 @@ def generate_manifest(spark: SparkSession, d: str, pattern: str = DEFAULT_PATTER
                       glob: str = DEFAULT_GLOB) -> DataFrame:
     """Run one listing job end to end and publish its manifest when every
     listing it needs completed; returns the manifest's URLs."""
-    jobs = spark.createDataFrame([(pattern, glob)], "pattern string, symbol_glob string")
-    g = _generation(spark, d, jobs, check_collisions=False)
+    g = _one_job(spark, d, pattern, glob)
     out = work_dir(spark, "generate_manifest")
     publish(g, out, S.new_run_id())
     from mirrorlake.sinks.manifests import read_published
@@ -544,8 +551,7 @@ def bundle_manifests(spark: SparkSession, d: str, run_date: dt.date | None = Non
 def pending_archives(spark: SparkSession, d: str) -> DataFrame:
     """Daily one-minute spot archives of the ZUSD-quoted symbols that are
     listed but not yet in the mirror."""
-    jobs = spark.createDataFrame([(DEFAULT_PATTERN, DEFAULT_GLOB)], "pattern string, symbol_glob string")
-    g = _generation(spark, d, jobs, check_collisions=False)
+    g = _one_job(spark, d, DEFAULT_PATTERN, DEFAULT_GLOB)
     urls = g.urls.select("url").distinct().withColumn("path", mirror_path("url"))
     return urls.join(_held(spark, d).select("path"), "path", "left_anti").select("url", "path")
 

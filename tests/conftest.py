@@ -43,13 +43,10 @@ def shared_listing_runs():
             listings[d] = listing(spark, d)
         return listings[d]
 
-    def cached_generation(spark, d, jobs=None, check_collisions=True):
-        if jobs is not None:
-            return generation(spark, d, jobs, check_collisions)
-        key = (d, check_collisions)
-        if key not in generations:
-            generations[key] = generation(spark, d, None, check_collisions)
-        return generations[key]
+    def cached_generation(spark, d):
+        if d not in generations:
+            generations[d] = generation(spark, d)
+        return generations[d]
 
     runs._listing, runs._generation = cached_listing, cached_generation
     yield
