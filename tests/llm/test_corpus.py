@@ -121,6 +121,22 @@ def test_near_duplicate_groups(docs, nothing, monkeypatch, small, block):
         assert nd.near_duplicates(nothing).count() == 0
 
 
+def test_documents_with_one_chance_phrase_are_not_compared(spark, monkeypatch):
+    rows = []
+    for i in range(60):
+        phrase = " ".join(f"p{i}x{k}" for k in range(5))
+        rows += [(2 * i + side, " ".join(f"{side}w{i}x{k}" for k in range(3)) + " " + phrase + f" {side}e{i} {side}f{i}") for side in (0, 1)]
+    looked_up, maybe_close = [], nd._maybe_close
+
+    def counted(pairs, *args):
+        looked_up.append(pairs.count())
+        return maybe_close(pairs, *args)
+
+    monkeypatch.setattr(nd, "_maybe_close", counted)
+    assert all(r.component_id == r.doc_id for r in nd.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert looked_up == [0, 0]
+
+
 def test_classifier_learns_and_reads_whole_texts(docs):
     good, bad = [prose(60) for _ in range(60)], [" ".join(f"{w}%%%" for w in prose(60).split()) for _ in range(60)]
     net = byte_cnn.train(good[:40] + bad[:40], [1] * 40 + [0] * 40)
@@ -231,6 +247,7 @@ def test_stages_judge_documents_without_doc_id(spark, tmp_path):
     assert Counter(tuple(r) for r in clean) == Counter(rows[:5])
 
 
+
 def test_stages_keep_columns_and_clean_documents(spark, tmp_path):
     import corpus_pipeline
 
