@@ -247,6 +247,16 @@ def test_stages_judge_documents_without_doc_id(spark, tmp_path):
     assert Counter(tuple(r) for r in clean) == Counter(rows[:5])
 
 
+def test_single_documents_stay_in_their_tasks(spark):
+    import corpus_pipeline
+
+    single = [(i, " ".join(f"w{i}x{k}" for k in range(20))) for i in range(40, 100)]
+    rows = [(1, BASE), (1, BASE), (1, PASSAGE), (2, BASE), (3, PASSAGE), *single]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    kept = corpus_pipeline.one_of_each_group(spark, docs, "").withColumn("task", F.spark_partition_id()).collect()
+    assert Counter((r.doc_id, r.text) for r in kept) == Counter([(1, BASE), (1, PASSAGE), *single])
+    assert len({r.task for r in kept if r.doc_id >= 40}) == 4
+
 
 def test_stages_keep_columns_and_clean_documents(spark, tmp_path):
     import corpus_pipeline
