@@ -37,7 +37,8 @@ def apply_pages(batch: DataFrame, batch_id: int, state_dir: str) -> None:
     pages_dir = os.path.join(state_dir, "pages")
     stored = os.path.join(pages_dir, f"batch_id={batch_id}")
     parsed = LS.parse_listing_pages(batch).withColumn("bucket", _bucket())
-    parsed.write.mode("overwrite").partitionBy("bucket").parquet(stored)
+    # By bucket first, or every task would write a file for each of them.
+    parsed.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(stored)
     mine = spark.read.schema(parsed.schema).parquet(stored)
     buckets = [r[0] for r in mine.select("bucket").distinct().collect()]
     if not buckets:
