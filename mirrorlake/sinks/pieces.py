@@ -16,20 +16,19 @@ from __future__ import annotations
 
 import hashlib
 import time
-import urllib.parse
 import urllib.request
 import uuid
 from collections.abc import Callable, Iterator
 from typing import BinaryIO, Protocol
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mirrorlake.operators.fetch import MAX_ATTEMPTS
 from mirrorlake.session import ship_package
-from mirrorlake.sinks.mirror import open_root
+from mirrorlake.sinks.mirror import open_root, put_file
 
 #: Bytes of an archive held in memory and stored at a time.
 PIECE_BYTES = 16 << 20
@@ -66,58 +65,72 @@ class HttpOrigin:
 
 
 class _Store:
-    """The stored pieces of one version of one archive. A piece's name has the
-    place of its first byte and the run that fetched it."""
+    """The stored pieces of one version of one archive.
+
+    A piece's name has the place of its first byte, and its first bytes tell the
+    run that fetched it. So the next piece is found by name: no archive needs a
+    folder of its own. Archives are dealt out to folders by a hash, as tasks that
+    add files to one folder wait for each other."""
 
     def __init__(self, fs: FileSystem, pieces: str, path: str, version: str, run: str):
-        self.fs, self.run, self.own = fs, run, []
-        self.folder = f"{pieces}/{hashlib.sha256(path.encode()).hexdigest()}/{urllib.parse.quote(version, safe='')}"
-        fs.create_dir(self.folder, recursive=True)
-        self.found: list[tuple[str, int]] = []
+        self.fs, self.version, self.run, self.own = fs, version, run, []
+        self.mark = _mark(run)
+        key = hashlib.sha256(f"{path}\0{version}".encode()).hexdigest()
+        self.name = f"{pieces}/{key[:3]}/{key}"
+        self.found: list[tuple[str, int, bytes]] = []
         self.size = self.fetched = 0
-        for f in sorted(fs.get_file_info(FileSelector(self.folder)), key=lambda f: f.base_name):
-            start, _, by = f.base_name.partition("-")
-            if start.isdigit() and int(start) == self.size and f.size:
-                self._add(f.path, f.size, by == run)
+        while piece := self._stored(f"{self.name}-{self.size}"):
+            self._add(*piece)
+
+    def _stored(self, name: str) -> tuple[str, int, bytes] | None:
+        """A piece's name, size and mark, if it is there."""
+        try:
+            with self.fs.open_input_file(name) as f:
+                size, mark = f.size() - len(self.mark), f.read(len(self.mark))
+        except FileNotFoundError:
+            return None
+        return (name, size, mark) if size > 0 else None
 
-    def _add(self, name: str, size: int, fetched_now: bool) -> None:
-        self.found.append((name, size))
+    def _add(self, name: str, size: int, mark: bytes) -> None:
+        self.found.append((name, size, mark))
         self.size += size
-        self.fetched += size * fetched_now
-
-    def write(self, name: str, data: bytes) -> None:
-        tmp = f"{self.folder}/tmp-{uuid.uuid4().hex}"
-        with self.fs.open_output_stream(tmp) as out:
-            out.write(data)
-        self.fs.move(tmp, name)
+        self.fetched += size * (mark == self.mark)
 
     def add(self, data: bytes) -> None:
-        name = f"{self.folder}/{self.size:020d}-{self.run}"
-        self.write(name, data)
+        name = f"{self.name}-{self.size}"
+        put_file(self.fs, name, [self.mark, data])
         self.own.append(name)
-        self._add(name, len(data), True)
+        self._add(name, len(data), self.mark)
 
     def finished(self) -> tuple[str, int] | None:
         """The run that completed this version, and the bytes which it fetched."""
-        if self.fs.get_file_info(f"{self.folder}/done").type.name != "File":
+        try:
+            with self.fs.open_input_file(f"{self.name}-done") as f:
+                run, fetched = f.read().decode().split()
+        except FileNotFoundError:
             return None
-        with self.fs.open_input_stream(f"{self.folder}/done") as f:
-            run, fetched = f.read().decode().split()
         return run, int(fetched)
 
+    def _joined(self, piece_bytes: int) -> Iterator[bytes]:
+        for name, size, mark in self.found:
+            with self.fs.open_input_file(name) as f:
+                if (f.size() - len(mark), f.read(len(mark))) != (size, mark):
+                    raise OSError("another run has replaced a piece")
+                while data := f.read(piece_bytes):
+                    yield data
+
     def finish(self, final: str, piece_bytes: int) -> None:
         """Join the pieces at their final path, and drop those of this task."""
-        self.fs.create_dir(final.rsplit("/", 1)[0], recursive=True)
-        tmp = f"{final}.tmp-{uuid.uuid4().hex}"
-        with self.fs.open_output_stream(tmp) as out:
-            for name, _ in self.found:
-                with self.fs.open_input_stream(name) as f:
-                    while data := f.read(piece_bytes):
-                        out.write(data)
-        self.fs.move(tmp, final)
-        self.write(f"{self.folder}/done", f"{self.run} {self.fetched}".encode())
+        put_file(self.fs, final, self._joined(piece_bytes))
+        put_file(self.fs, f"{self.name}-done", [f"{self.run} {self.fetched}".encode()])
         for name in self.own:
-            self.fs.delete_file(name)
+            piece = self._stored(name)
+            if piece and piece[2] == self.mark:
+                self.fs.delete_file(name)
+
+
+def _mark(run: str) -> bytes:
+    return hashlib.sha256(run.encode()).digest()
 
 
 def _read_piece(stream: BinaryIO, size: int) -> tuple[bytes, OSError | None]:
@@ -154,11 +167,13 @@ class PieceFetcher:
         """Download one archive as far as the origin lets it."""
         row = {"path": path, "url": url, "ok": False, "attempts": 0, "status": None, "error": None, "bytes": None, "received": 0}
         received: dict[str, int] = {}
+        store = None
         for k in range(1, self.max_attempts + 1):
             row["attempts"] = k
             try:
                 version, size = self.origin.stat(url)
-                store = _Store(fs, f"{base}.pieces", path, version, run)
+                if not store or store.version != version:
+                    store = _Store(fs, f"{base}.pieces", path, version, run)
                 done = store.finished()
                 if done and fs.get_file_info(f"{base}/{path}").type.name == "File":
                     received[version] = done[1] if done[0] == run else 0
@@ -174,7 +189,8 @@ class PieceFetcher:
                                     raise error or OSError("the transfer ended early")
                 finally:
                     received[version] = store.fetched
-                store.finish(f"{base}/{path}", self.piece_bytes)
+                whole, store = store, None  # if joining fails, look again at what is stored
+                whole.finish(f"{base}/{path}", self.piece_bytes)
                 return row | {"ok": True, "bytes": size, "error": None, "received": sum(received.values())}
             except OSError as e:
                 row |= {"status": getattr(e, "code", None), "error": f"{type(e).__name__}: {e}", "received": sum(received.values())}

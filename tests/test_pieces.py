@@ -8,7 +8,7 @@ import pytest
 
 from mirrorlake.plans.sync import sync_manifests
 from mirrorlake.sinks.mirror import open_root
-from mirrorlake.sinks.pieces import PieceFetcher, file_digests
+from mirrorlake.sinks.pieces import PieceFetcher, _Store, file_digests
 
 DATA = bytes(range(256)) * 40
 
@@ -92,3 +92,28 @@ def test_manifests_are_synced_in_pieces(spark, tmp_path):
     digests = {r.path: (r.size, r.sha256) for r in file_digests(run.paths, str(tmp_path / "mirror"), 77).collect()}
     assert digests == {"h/a": (len(DATA), hashlib.sha256(DATA).hexdigest()), "h/b": (0, hashlib.sha256().hexdigest()), "h/gone": (None, None)}
     assert not any(".tmp-" in f for _, _, names in os.walk(tmp_path) for f in names)
+
+
+def test_pieces_of_many_archives_share_folders_but_not_one(tmp_path):
+    fs, base = open_root(str(tmp_path / "mirror"))
+    urls = [str(i) for i in range(300)]
+    origin = make_origin({u: ("v1", DATA[:10]) for u in urls}, breaks=5)
+    fetcher = PieceFetcher(origin, 1000, 1)
+    assert [fetcher.fetch_one(fs, base, f"h/{u}.zip", u, "r1")["received"] for u in urls] == [5] * 300
+    folders = [(d, names) for d, _, names in os.walk(tmp_path / "mirror.pieces") if names]
+    assert sum(len(names) for _, names in folders) == 300
+    assert max(len(names) for _, names in folders) < 10
+    assert all(os.path.dirname(d) == str(tmp_path / "mirror.pieces") and len(os.path.basename(d)) == 3 for d, _ in folders)
+
+
+def test_a_piece_replaced_by_another_run_is_not_joined(tmp_path):
+    fetch(tmp_path, make_origin({"a": ("v1", DATA)}, breaks=1000), "r1", 1)
+    fs, base = open_root(str(tmp_path / "mirror"))
+    ours = _Store(fs, f"{base}.pieces", "h/a.zip", "v1", "r2")
+    assert ours.size == 1000
+    other = _Store(fs, f"{base}.pieces", "h/a.zip", "v1", "r3")
+    other.size = 0
+    other.add(DATA[:700])
+    with pytest.raises(OSError, match="replaced"):
+        ours.finish(f"{base}/h/a.zip", 100)
+    assert not (tmp_path / "mirror/h/a.zip").exists()
