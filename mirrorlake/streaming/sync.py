@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from mirrorlake.functions.text import mirror_path, path_escapes_root
 from mirrorlake.operators.mirror import scan_mirror
 from mirrorlake.plans.sync import SYNC_COLUMNS, fetch_and_write
-from mirrorlake.session import child_names
+from mirrorlake.session import child_names, path_exists
 from mirrorlake.sinks.mirror import HttpFetcher
 from mirrorlake.sources.manifests import manifest_rows
 
@@ -48,14 +48,18 @@ def apply_lines(batch: DataFrame, batch_id: int, mirror_files: DataFrame, respon
     fetch_and_write(spark, wanted, mirror_root, os.path.join(state_dir, "paths", f"batch_id={batch_id}"),
                     responses=responses, fetcher=fetcher)
     # A line that names a path which failed in an earlier batch is logged as
-    # well, each line's URL once, whatever batch repeats it.
+    # well, each line's URL once, whatever batch repeats it. A path is requested
+    # with its first line, so the log itself tells which lines it already has.
     failures = _read_or_none(spark, os.path.join(state_dir, "paths"), before=batch_id + 1).where(
         ~(F.col("ok") & F.col("written"))).drop("url", "batch_id")
-    logged = _read_or_none(spark, os.path.join(state_dir, "rows"), before=batch_id).select("manifest", "url")
-    failed = pairs.join(logged, ["manifest", "url"], "left_anti").join(failures, "path").select(
+    failed = pairs.join(failures, "path").select(
         F.lit("download").alias("stage"), "manifest", "url",
         "attempts", F.coalesce("write_error", "error").alias("error"))
-    failed.write.mode("overwrite").parquet(os.path.join(state_dir, "failure_log", f"run_id={batch_id}"))
+    log_dir = os.path.join(state_dir, "failure_log")
+    if path_exists(spark, log_dir):
+        logged = spark.read.schema("manifest string, url string, run_id bigint").parquet(log_dir).where(F.col("run_id") < batch_id)
+        failed = failed.join(logged, ["manifest", "url"], "left_anti").select(*failed.columns)
+    failed.write.mode("overwrite").parquet(os.path.join(log_dir, f"run_id={batch_id}"))
 
 
 def stream_manifest_sync(lines: DataFrame, mirror_files: DataFrame, responses: DataFrame | None, state_dir: str,
